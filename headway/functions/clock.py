@@ -11,27 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
-_SIGNED_DIGITS = r"^[+-]?\d+$"
-_PART_PATTERN = r"^\s*[+-]?\d+\s*$"
+# Exactly three integer parts, each optionally signed, spaces around them aside.
+_SECONDS = r"^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Three ':'-separated parts whose first (the hour) is a signed integer,
+# surrounding whitespace aside. Groups: sign, hour digits without leading
+# zeros (at least one digit), and the rest from the first ':'.
+_PADDABLE = r"^\s*([+-]?)0*(\d+)\s*(:[^:]*:[^:]*)$"
+_THREE_PARTS = r"^[^:]*:[^:]*:[^:]*$"
+
+
 def hour_is_integer(c: Column | str) -> Column:
     """True when the text has three ':'-parts and the first is a signed integer."""
-    parts = F.split(_col(c), ":", -1)
-    hour = F.regexp_replace(parts.getItem(0), _EDGE_SPACE, "")
-    return (F.size(parts) == 3) & hour.rlike(_SIGNED_DIGITS)
+    return _col(c).rlike(_PADDABLE)
 
 
 def bad_clock(c: Column | str) -> Column:
     """True for a clock of three ':'-parts whose hour is not an integer."""
     s = _col(c)
-    parts = F.split(s, ":", -1)
-    return s.isNotNull() & (F.size(parts) == 3) & ~hour_is_integer(s)
+    return s.rlike(_THREE_PARTS) & ~s.rlike(_PADDABLE)
 
 
 def pad_clock(c: Column | str) -> Column:
@@ -43,31 +46,23 @@ def pad_clock(c: Column | str) -> Column:
     The hour is handled as text, so no hour is ever truncated or overflows.
     """
     s = _col(c)
-    parts = F.split(s, ":", -1)
-    hour = F.regexp_replace(parts.getItem(0), _EDGE_SPACE, "")
-    digits = F.regexp_replace(hour, r"^[+-]?0*", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    negative = hour.startswith("-") & (digits != "0")
-    hour_text = (
-        F.when(negative, F.concat(F.lit("-"), digits))
-        .when(F.length(digits) < 2, F.lpad(digits, 2, "0"))
-        .otherwise(digits)
-    )
-    padded = F.concat_ws(":", hour_text, parts.getItem(1), parts.getItem(2))
-    return F.when(hour_is_integer(s), padded).otherwise(s)
+    sign = F.regexp_extract(s, _PADDABLE, 1)
+    digits = F.regexp_extract(s, _PADDABLE, 2)
+    rest = F.regexp_extract(s, _PADDABLE, 3)
+    hour = (F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits))
+            .when(F.length(digits) == 1, F.concat(F.lit("0"), digits))
+            .otherwise(digits))
+    return F.when(s.rlike(_PADDABLE), F.concat(hour, rest)).otherwise(s)
 
 
 def clock_seconds(c: Column | str) -> Column:
     """Seconds of an ``h:m:s`` clock with three integer parts, else null."""
     s = _col(c)
-    parts = F.split(s, ":", -1)
-    h, m, sec = (parts.getItem(i) for i in range(3))
-    ok = (F.size(parts) == 3) & h.rlike(_PART_PATTERN) & m.rlike(_PART_PATTERN) & sec.rlike(_PART_PATTERN)
 
-    def num(p: Column) -> Column:
-        return F.regexp_replace(p, _EDGE_SPACE, "").try_cast("bigint")
+    def part(i: int) -> Column:
+        return F.regexp_extract(s, _SECONDS, i).try_cast("bigint")
 
-    return F.when(ok, num(h) * 3600 + num(m) * 60 + num(sec))
+    return F.when(s.rlike(_SECONDS), part(1) * 3600 + part(2) * 60 + part(3))
 
 
 def format_clock(secs: Column | str) -> Column:

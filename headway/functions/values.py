@@ -23,8 +23,6 @@ NULL_MARKERS = (
 # leading point, optional exponent, optional surrounding whitespace.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-_INTEGER_PATTERN = r"^[+-]?\d+$"
-_EDGE_SPACE = r"^\s+|\s+$"
 _LONG_LIMIT = 9.2e18
 
 
@@ -37,7 +35,7 @@ def clean_text(c: Column | str) -> Column:
 
     Trailing spaces are kept, as are look-alikes such as ``Na`` or ``none``.
     """
-    stripped = F.regexp_replace(_col(c), "^ +", "")
+    stripped = F.ltrim(_col(c), F.lit(" "))
     return F.when(~stripped.isin(*NULL_MARKERS), stripped)
 
 
@@ -45,17 +43,15 @@ def to_bigint(c: Column | str) -> Column:
     """Parse cleaned text as a whole number, else null.
 
     ``'3.0'`` and ``'1e2'`` are whole and give 3 and 100; ``'3.5'``, ``'x'`` and
-    ``'1,000'`` give null.
+    ``'1,000'`` give null. Spark's casts ignore surrounding whitespace, and the
+    pattern guard keeps out every spelling a cast would accept but a feed
+    never means.
     """
     s = _col(c)
-    t = F.regexp_replace(s, _EDGE_SPACE, "")
-    as_double = t.try_cast("double")
-    from_double = F.when(
-        (as_double % 1 == 0) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
-        as_double.try_cast("bigint"),
-    )
-    parsed = F.when(t.rlike(_INTEGER_PATTERN), F.coalesce(t.try_cast("bigint"), from_double))
-    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(parsed, from_double))
+    as_double = s.try_cast("double")
+    whole = F.when((as_double % 1 == 0) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
+                   as_double.try_cast("bigint"))
+    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(s.try_cast("bigint"), whole))
 
 
 def to_double(c: Column | str) -> Column:
@@ -65,4 +61,4 @@ def to_double(c: Column | str) -> Column:
     ``inf``, ``1,5``) give null.
     """
     s = _col(c)
-    return F.when(s.rlike(NUMBER_PATTERN), F.regexp_replace(s, _EDGE_SPACE, "").try_cast("double"))
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))

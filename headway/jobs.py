@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.operators import quality as _quality
 from headway.operators import schedule as _schedule
 from headway.operators.conform import open_feed
 
@@ -81,5 +82,41 @@ def route_avg_headway(spark: SparkSession, path: str) -> DataFrame:
     return _schedule.route_avg_headway(open_feed(spark, path))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "annotations", "open_feed")]
+
+
+# --- data quality ------------------------------------------------------------
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.check_primary_keys(open_feed(spark, path))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.check_not_null(open_feed(spark, path))
+
+
+def check_domains(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.check_domains(open_feed(spark, path))
+
+
+def check_clock_format(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.check_clock_format(open_feed(spark, path))
+
+
+def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.audit_foreign_keys(open_feed(spark, path))
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.table_row_counts(open_feed(spark, path))
+
+
+def check_required_files(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.check_required_files(open_feed(spark, path))
+
+
+def feed_violations(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.feed_violations(open_feed(spark, path))
+
+
+def unused_entities(spark: SparkSession, path: str) -> DataFrame:
+    return _quality.unused_entities(open_feed(spark, path))

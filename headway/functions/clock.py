@@ -11,18 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly three integer parts, each optionally signed, spaces around them aside.
-_SECONDS = r"^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Three ':'-separated parts whose first (the hour) is a signed integer,
-# surrounding whitespace aside. Groups: sign, hour digits without leading
-# zeros (at least one digit), and the rest from the first ':'.
-_PADDABLE = r"^\s*([+-]?)0*(\d+)\s*(:[^:]*:[^:]*)$"
+# A paddable clock: three ':'-separated parts whose first (the hour) is an
+# integer, surrounding whitespace aside. The rewrite keeps a minus sign only
+# for a non-zero hour, drops '+', spaces and leading zeros (one digit stays).
+_PADDABLE = r"^\s*(?:\+|(-)(?=0*[1-9])|-)?0*(\d+)\s*(:[^:]*:[^:]*)$"
+_SINGLE_DIGIT_HOUR = r"^(\d:[^:]*:[^:]*)$"
 _THREE_PARTS = r"^[^:]*:[^:]*:[^:]*$"
 
 
@@ -44,25 +43,24 @@ def pad_clock(c: Column | str) -> Column:
     ``06:5:3``; ``25:10:00`` and ``100:00:00`` are unchanged. Text that is not
     three parts with an integer hour (``6:00``, ``x:15:00``) is returned as is.
     The hour is handled as text, so no hour is ever truncated or overflows.
+    Two regex rewrites: normalise the hour, then pad a single digit.
     """
-    s = _col(c)
-    sign = F.regexp_extract(s, _PADDABLE, 1)
-    digits = F.regexp_extract(s, _PADDABLE, 2)
-    rest = F.regexp_extract(s, _PADDABLE, 3)
-    hour = (F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits))
-            .when(F.length(digits) == 1, F.concat(F.lit("0"), digits))
-            .otherwise(digits))
-    return F.when(s.rlike(_PADDABLE), F.concat(hour, rest)).otherwise(s)
+    normalised = F.regexp_replace(_col(c), _PADDABLE, "$1$2$3")
+    return F.regexp_replace(normalised, _SINGLE_DIGIT_HOUR, "0$1")
 
 
 def clock_seconds(c: Column | str) -> Column:
-    """Seconds of an ``h:m:s`` clock with three integer parts, else null."""
-    s = _col(c)
+    """Seconds of an ``h:m:s`` clock with three integer parts, else null.
+
+    Each part is an optionally signed integer (surrounding spaces allowed);
+    ``try_cast`` rejects anything else, so no regex is needed.
+    """
+    parts = F.split(_col(c), ":", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, _SECONDS, i).try_cast("bigint")
+        return parts.getItem(i).try_cast("bigint")
 
-    return F.when(s.rlike(_SECONDS), part(1) * 3600 + part(2) * 60 + part(3))
+    return F.when(F.size(parts) == 3, part(0) * 3600 + part(1) * 60 + part(2))
 
 
 def format_clock(secs: Column | str) -> Column:

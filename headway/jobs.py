@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.operators import calendar as _calendar
+from headway.operators import fares as _fares
+from headway.operators import network as _network
 from headway.operators import quality as _quality
 from headway.operators import schedule as _schedule
+from headway.operators import spatial as _spatial
+from headway.operators import timetable as _timetable
 from headway.operators.conform import open_feed
 
 
@@ -120,3 +125,138 @@ def feed_violations(spark: SparkSession, path: str) -> DataFrame:
 
 def unused_entities(spark: SparkSession, path: str) -> DataFrame:
     return _quality.unused_entities(open_feed(spark, path))
+
+
+# --- timetable ----------------------------------------------------------------
+
+
+def stop_segments(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.stop_segments(open_feed(spark, path))
+
+
+def check_stop_time_order(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.check_stop_time_order(open_feed(spark, path))
+
+
+def trip_durations(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.trip_durations(open_feed(spark, path))
+
+
+def service_hours_per_route(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.service_hours_per_route(open_feed(spark, path))
+
+
+def vehicles_in_service(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.vehicles_in_service(open_feed(spark, path))
+
+
+def block_chains(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.block_chains(open_feed(spark, path))
+
+
+def interpolate_stop_times(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.interpolate_stop_times(open_feed(spark, path))
+
+
+def route_patterns(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.route_patterns(open_feed(spark, path))
+
+
+def departures_per_stop_hour(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.departures_per_stop_hour(open_feed(spark, path))
+
+
+def stop_first_last_departure(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.stop_first_last_departure(open_feed(spark, path))
+
+
+def stop_headways(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.stop_headways(open_feed(spark, path))
+
+
+def expand_frequency_departures(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.expand_frequency_departures(open_feed(spark, path))
+
+
+def frequency_window_overlaps(spark: SparkSession, path: str) -> DataFrame:
+    return _timetable.frequency_window_overlaps(open_feed(spark, path))
+
+
+# --- calendar --------------------------------------------------------------
+
+
+def service_active_dates(spark: SparkSession, path: str) -> DataFrame:
+    return _calendar.service_active_dates(open_feed(spark, path))
+
+
+def trips_per_service_date(spark: SparkSession, path: str) -> DataFrame:
+    return _calendar.trips_per_service_date(open_feed(spark, path))
+
+
+def service_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return _calendar.service_gaps(open_feed(spark, path))
+
+
+def annual_service_hours_per_route(spark: SparkSession, path: str) -> DataFrame:
+    return _calendar.annual_service_hours_per_route(open_feed(spark, path))
+
+
+# --- fares -----------------------------------------------------------------
+
+
+def route_fares(spark: SparkSession, path: str) -> DataFrame:
+    return _fares.route_fares(open_feed(spark, path))
+
+
+def fare_zone_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return _fares.fare_zone_pairs(open_feed(spark, path))
+
+
+# --- spatial ---------------------------------------------------------------
+
+
+def nearby_stop_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return _spatial.nearby_stop_pairs(open_feed(spark, path))
+
+
+def cross_feed_stop_matches(spark: SparkSession, path: str) -> DataFrame:
+    return _spatial.cross_feed_stop_matches(open_feed(spark, path))
+
+
+def stop_location_outliers(spark: SparkSession, path: str) -> DataFrame:
+    return _spatial.stop_location_outliers(open_feed(spark, path))
+
+
+def shape_lengths(spark: SparkSession, path: str) -> DataFrame:
+    return _spatial.shape_lengths(open_feed(spark, path))
+
+
+def segment_speeds(spark: SparkSession, path: str) -> DataFrame:
+    return _spatial.segment_speeds(open_feed(spark, path))
+
+
+def implausible_segment_speeds(spark: SparkSession, path: str) -> DataFrame:
+    return _spatial.implausible_segment_speeds(open_feed(spark, path))
+
+
+# --- network ---------------------------------------------------------------
+
+
+def trips_per_mode(spark: SparkSession, path: str) -> DataFrame:
+    return _network.trips_per_mode(open_feed(spark, path))
+
+
+def transfer_hubs(spark: SparkSession, path: str) -> DataFrame:
+    return _network.transfer_hubs(open_feed(spark, path))
+
+
+def network_components(spark: SparkSession, path: str) -> DataFrame:
+    return _network.network_components(open_feed(spark, path))
+
+
+def earliest_arrival(spark: SparkSession, path: str) -> DataFrame:
+    return _network.earliest_arrival(open_feed(spark, path))
+
+
+def route_overlap_approx(spark: SparkSession, path: str) -> DataFrame:
+    return _network.route_overlap_approx(open_feed(spark, path))

@@ -218,4 +218,7 @@ def with_conformed(body: str) -> str:
     if not used:
         return body
     ctes = ",\n".join(f"{name} AS ({CONFORMED_SQL[name]})" for name in used)
+    stripped = body.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{stripped[4:]}"
     return f"WITH {ctes}\n{body}"

@@ -266,6 +266,10 @@ def earliest_arrival(spark: SparkSession, path: str) -> DataFrame:
     return _network.earliest_arrival(open_feed(spark, path))
 
 
+def route_overlap(spark: SparkSession, path: str) -> DataFrame:
+    return _network.route_overlap(open_feed(spark, path))
+
+
 def route_overlap_approx(spark: SparkSession, path: str) -> DataFrame:
     return _network.route_overlap_approx(open_feed(spark, path))
 

@@ -13,6 +13,7 @@ ORACLES = [
     (timetable, "block_chains"), (calendar, "service_active_dates"),
     (calendar, "trips_per_service_date"), (calendar, "service_gaps"), (fares, "route_fares"),
     (fares, "fare_zone_pairs"), (network, "trips_per_mode"), (network, "transfer_hubs"),
+    (network, "route_overlap"),
 ]
 
 

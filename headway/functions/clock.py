@@ -43,10 +43,15 @@ def pad_clock(c: Column | str) -> Column:
     ``06:5:3``; ``25:10:00`` and ``100:00:00`` are unchanged. Text that is not
     three parts with an integer hour (``6:00``, ``x:15:00``) is returned as is.
     The hour is handled as text, so no hour is ever truncated or overflows.
-    Two regex rewrites: normalise the hour, then pad a single digit.
+    Two regex rewrites: normalise the hour, then pad a single digit. Text that
+    already starts with two digits and a colon is returned as is without any
+    regex (the rewrites would reproduce it), which is the common case.
     """
-    normalised = F.regexp_replace(_col(c), _PADDABLE, "$1$2$3")
-    return F.regexp_replace(normalised, _SINGLE_DIGIT_HOUR, "0$1")
+    s = _col(c)
+    padded = (F.substring(s, 1, 1).between("0", "9") & F.substring(s, 2, 1).between("0", "9")
+              & (F.substring(s, 3, 1) == ":"))
+    normalised = F.regexp_replace(s, _PADDABLE, "$1$2$3")
+    return F.when(padded, s).otherwise(F.regexp_replace(normalised, _SINGLE_DIGIT_HOUR, "0$1"))
 
 
 def clock_seconds(c: Column | str) -> Column:

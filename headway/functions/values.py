@@ -51,7 +51,8 @@ def to_bigint(c: Column | str) -> Column:
     as_double = s.try_cast("double")
     whole = F.when((as_double % 1 == 0) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
                    as_double.try_cast("bigint"))
-    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(s.try_cast("bigint"), whole))
+    # Plain integers (the common case) parse without the pattern check.
+    return F.coalesce(s.try_cast("bigint"), F.when(s.rlike(NUMBER_PATTERN), whole))
 
 
 def to_double(c: Column | str) -> Column:

@@ -1,0 +1 @@
+"""DataFrame operators over conformed feeds: conform, checks and analytics."""

@@ -83,6 +83,21 @@ def conform_table(raw: DataFrame, spec: TableSpec, members: DataFrame | None = N
     return raw.select(*cleaned).select(*typed)
 
 
+def _spread(raw: DataFrame) -> DataFrame:
+    """Spread the call table over all cores when its scan yields fewer splits.
+
+    A feed stored as a few unsplittable files would otherwise be parsed by a
+    few tasks. Only the columns a job reads are shuffled (projections are
+    pruned below the repartition). On a cluster the scan already has more
+    splits than there are cores and this is a no-op; only the number of
+    splits is inspected, no job runs.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 class Feed:
     """Conformed tables of a raw feed, built lazily and shared by all queries.
 
@@ -107,7 +122,10 @@ class Feed:
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             spec = FEED_TABLES[name]
-            self._cache[name] = conform_table(self.raw.table(name), spec, self.raw.members)
+            raw = self.raw.table(name)
+            if name == "stop_times":
+                raw = _spread(raw)
+            self._cache[name] = conform_table(raw, spec, self.raw.members)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -139,10 +157,10 @@ def open_feed(spark: SparkSession, path: str) -> Feed:
     return Feed.from_parquet(spark, path)
 
 
-# --- Reference SQL (DuckDB) for the conformed tables -------------------------
+# --- Expected results as DuckDB SQL: conformed tables -----------------------
 #
-# The same conform rules written as DuckDB SQL over the raw tables, used by
-# the tests as an independent statement of what each conformed table holds.
+# The same conform rules written as DuckDB SQL over the raw tables: an
+# independent statement of what each conformed table holds, used by the tests.
 
 _SQL_MARKERS = ", ".join("'" + m.replace("'", "''") + "'" for m in (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",

@@ -99,43 +99,71 @@ def _clock_columns() -> list[tuple[str, str]]:
 
 
 def check_clock_format(feed: Feed) -> DataFrame:
-    """Clock values of three ':'-parts whose hour is not an integer (cannot be padded)."""
+    """Clock values of three ':'-parts whose hour is not an integer (cannot be padded).
+
+    The clock columns of one table are checked in one pass over it.
+    """
     frames = []
-    for name, col in _clock_columns():
-        frames.append(feed.table(name).where(bad_clock(col))
-                      .groupBy(FEED, F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(FEED, F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                              "value", "n_rows"))
+    for name, spec in FEED_TABLES.items():
+        cols = [c for c, k in spec.columns if k == CLOCK]
+        if not cols:
+            continue
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                    for c in cols])).alias("p")
+        frames.append(feed.table(name).select(FEED, pairs)
+                      .where(bad_clock(F.col("p.value")))
+                      .groupBy(FEED, F.col("p.column_name").alias("column_name"),
+                               F.col("p.value").alias("value"))
+                      .agg(F.count(F.lit(1)).alias("n_rows"))
+                      .select(FEED, F.lit(name).alias("table_name"), "column_name", "value", "n_rows"))
     return _union(frames)
 
 
 # --- foreign keys --------------------------------------------------------------
 
-def _parent_keys(feed: Feed, parent: str, column: str) -> tuple[DataFrame, bool]:
-    """Distinct parent keys; the flag says whether the parent is a per-feed table."""
-    if parent == "route_type":
-        return F.broadcast(route_type_lookup(feed.spark).select(F.col("route_type_id").alias("key"))), False
-    if parent == "exception_type":
-        return F.broadcast(exception_type_lookup(feed.spark).select(
-            F.col("exception_type_id").alias("key"))), False
-    keys = feed.table(parent).where(F.col(column).isNotNull()).select(
-        FEED, F.col(column).alias("key")).distinct()
-    return keys, True
+_LOOKUPS = {"route_type": ("route_type_id", route_type_lookup),
+            "exception_type": ("exception_type_id", exception_type_lookup)}
 
 
 def orphans(feed: Feed) -> DataFrame:
-    """(feed_id, child_table, child_column, value, n_rows) for child values with no parent."""
+    """(feed_id, child_table, child_column, value, n_rows) for child values with no parent.
+
+    Each child table is read once: its foreign-key columns are unpivoted into
+    (column, value) pairs and counted per distinct value (a partial
+    aggregate), then anti-joined in one join with the distinct parent keys of
+    all its per-feed foreign keys, tagged by column. Codes checked against the
+    two seeded lookups are anti-joined with the broadcast lookup instead.
+    """
     frames = []
-    for child, fk in FOREIGN_KEYS:
-        values = (feed.table(child).where(F.col(fk.column).isNotNull())
-                  .groupBy(FEED, F.col(fk.column).alias("key"))
-                  .agg(F.count(F.lit(1)).alias("n_rows")))
-        parents, per_feed = _parent_keys(feed, fk.parent, fk.parent_column)
-        on = [FEED, "key"] if per_feed else ["key"]
-        frames.append(values.join(parents, on, "left_anti")
-                      .select(FEED, F.lit(child).alias("child_table"),
-                              F.lit(fk.column).alias("child_column"),
-                              F.col("key").cast("string").alias("value"), "n_rows"))
+    for child in dict.fromkeys(c for c, _ in FOREIGN_KEYS):
+        fks = [fk for c, fk in FOREIGN_KEYS if c == child]
+        pairs = F.explode(F.array(*[F.struct(F.lit(fk.column).alias("column"),
+                                             F.col(fk.column).cast("string").alias("key"))
+                                    for fk in fks])).alias("p")
+        values = (feed.table(child).select(FEED, pairs)
+                  .select(FEED, "p.column", "p.key").where(F.col("key").isNotNull())
+                  .groupBy(FEED, "column", "key").agg(F.count(F.lit(1)).alias("n_rows")))
+        per_feed = [fk for fk in fks if fk.parent not in _LOOKUPS]
+        lookups = [fk for fk in fks if fk.parent in _LOOKUPS]
+        if per_feed:
+            parents = _union([
+                feed.table(fk.parent).where(F.col(fk.parent_column).isNotNull())
+                .select(FEED, F.lit(fk.column).alias("column"),
+                        F.col(fk.parent_column).cast("string").alias("key")).distinct()
+                for fk in per_feed])
+            frames.append(values.where(F.col("column").isin(*[fk.column for fk in per_feed]))
+                          .join(parents, [FEED, "column", "key"], "left_anti")
+                          .select(FEED, F.lit(child).alias("child_table"),
+                                  F.col("column").alias("child_column"), F.col("key").alias("value"),
+                                  "n_rows"))
+        for fk in lookups:
+            id_col, lookup = _LOOKUPS[fk.parent]
+            codes = F.broadcast(lookup(feed.spark).select(F.col(id_col).cast("string").alias("key")))
+            frames.append(values.where(F.col("column") == fk.column)
+                          .join(codes, "key", "left_anti")
+                          .select(FEED, F.lit(child).alias("child_table"),
+                                  F.col("column").alias("child_column"), F.col("key").alias("value"),
+                                  "n_rows"))
     return _union(frames)
 
 
@@ -242,7 +270,7 @@ def unused_entities(feed: Feed) -> DataFrame:
     return _union(frames)
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------
 
 def _sql_union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)

@@ -239,11 +239,18 @@ def route_patterns(feed: Feed) -> DataFrame:
 
 
 def departures_per_stop_hour(feed: Feed) -> DataFrame:
-    """Scheduled departures at each stop per clock hour (24 and beyond after midnight)."""
+    """Scheduled departures at each stop per clock hour (24 and beyond after midnight).
+
+    Rows with an unknown departure are grouped under a null hour and dropped
+    by their zero count after the aggregate; filtering them first would push
+    the clock parse into the scan a second time.
+    """
     dep = clock_seconds("departure_time")
-    return (feed.stop_times.where(F.col("stop_id").isNotNull() & dep.isNotNull())
-            .groupBy(FEED, "stop_id", F.floor(dep / 3600).cast("bigint").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n_departures")))
+    return (feed.stop_times.where(F.col("stop_id").isNotNull())
+            .select(FEED, "stop_id", dep.alias("t"))
+            .groupBy(FEED, "stop_id", F.floor(F.col("t") / 3600).cast("bigint").alias("hour"))
+            .agg(F.count("t").alias("n_departures"))
+            .where(F.col("n_departures") > 0))
 
 
 def stop_first_last_departure(feed: Feed) -> DataFrame:
@@ -258,24 +265,26 @@ def stop_first_last_departure(feed: Feed) -> DataFrame:
 def stop_headways(feed: Feed) -> DataFrame:
     """Timetable headways per stop, route, direction and service.
 
-    Distinct known departure seconds are taken per group first (a partial
+    Distinct departure seconds are taken per group first (a partial
     aggregate, bounded by the seconds of a service day), then gaps between
-    neighbours come from a window over that small set.
+    neighbours come from a window over that small set. Unknown departures
+    ride along as nulls (sorted first, so they never make a gap) and groups
+    without a known departure are dropped after the aggregate.
     """
     key = [FEED, "stop_id", "route_id", "direction_id", "service_id"]
     trips = feed.trips.select(FEED, "trip_id", "route_id", "direction_id", "service_id")
     deps = (feed.stop_times.select(FEED, "trip_id", "stop_id",
                                    clock_seconds("departure_time").alias("t"))
-            .where(F.col("t").isNotNull())
             .join(trips, TRIP)
             .select(*key, "t").distinct())
-    order = Window.partitionBy(*key).orderBy("t")
+    order = Window.partitionBy(*key).orderBy(F.col("t").asc_nulls_first())
     gaps = deps.withColumn("gap", F.col("t") - F.lag("t").over(order))
     return (gaps.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("n_departures"),
+            .agg(F.count("t").alias("n_departures"),
                  F.min("gap").alias("min_headway_secs"),
                  F.max("gap").alias("max_headway_secs"),
-                 F.avg("gap").alias("mean_headway_secs")))
+                 F.avg("gap").alias("mean_headway_secs"))
+            .where(F.col("n_departures") > 0))
 
 
 def expand_frequency_departures(feed: Feed) -> DataFrame:
@@ -329,7 +338,7 @@ def frequency_window_overlaps(feed: Feed, bucket_secs: int = 3600) -> DataFrame:
                     ((F.col("a.s") == F.col("b.s")) & (F.col("a.e") == F.col("b.e"))).alias("same_window")))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------
 
 def _sql_secs(col: str) -> str:
     pattern = r"^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$"

@@ -1,0 +1 @@
+"""Structured Streaming jobs that follow feeds as their files land."""

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark result with expected results written as DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -69,7 +69,7 @@ def test_missing_columns_become_null_and_order_follows_schema(spark):
 
 
 @pytest.mark.parametrize("name", list(FEED_TABLES))
-def test_conformed_tables_match_reference_sql(spark, sf01, name):
+def test_conformed_tables_match_expected_sql(spark, sf01, name):
     df = getattr(jobs, f"conform_{name}")(spark, sf01)
     assert_matches_sql(df, sf01, with_conformed(f"SELECT * FROM conform_{name}"))
 

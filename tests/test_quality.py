@@ -19,7 +19,7 @@ HEADERS = {
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_checks_match_reference_sql(spark, sf01, name):
+def test_checks_match_expected_sql(spark, sf01, name):
     df = getattr(jobs, name)(spark, sf01)
     assert_matches_sql(df, sf01, with_conformed(getattr(quality, name.upper() + "_SQL")))
 
@@ -44,6 +44,7 @@ def _violations(spark, tables, headers=None):
 
 
 def test_injected_faults_are_reported(spark):
+    # Deliberately broken rows, made up for the test: one fault per rule.
     base = {"agency": [{"agency_name": "A"}], "calendar": [{"service_id": "S", "monday": "2",
             **{d: "0" for d in ("tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")}}],
             "routes": [{"route_id": "R", "route_type": "700"}],

@@ -41,7 +41,7 @@ def test_hand_feed_route_avg_headway(spark):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_schedule_queries_match_reference_sql(spark, sf01, name):
+def test_schedule_queries_match_expected_sql(spark, sf01, name):
     df = getattr(jobs, name)(spark, sf01)
     assert_matches_sql(df, sf01, with_conformed(getattr(schedule, name.upper() + "_SQL")))
 

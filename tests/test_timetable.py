@@ -18,7 +18,7 @@ ORACLES = [
 
 
 @pytest.mark.parametrize("module,name", ORACLES, ids=[n for _, n in ORACLES])
-def test_jobs_match_reference_sql(spark, sf01, module, name):
+def test_jobs_match_expected_sql(spark, sf01, module, name):
     df = getattr(jobs, name)(spark, sf01)
     assert_matches_sql(df, sf01, with_conformed(getattr(module, name.upper() + "_SQL")))
 

@@ -68,3 +68,23 @@ def feed_diff(feed: Feed) -> DataFrame:
                               *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                 for c in ("n_added", "n_removed", "n_kept")]))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+FEED_SUMMARY_SQL = """
+WITH a AS (SELECT feed_id, any_value(publisher) AS publisher, any_value(fetched_at) AS fetched_at
+           FROM feed_members GROUP BY feed_id),
+d AS (SELECT feed_id, min(x) AS lo, max(x) AS hi FROM (
+        SELECT feed_id, unnest([start_date, end_date]) AS s FROM conform_calendar
+        UNION ALL SELECT feed_id, date FROM conform_calendar_dates) u,
+      LATERAL (SELECT CASE WHEN regexp_full_match(s, '[0-9]{8}')
+                           THEN TRY_CAST(TRY_STRPTIME(s, '%Y%m%d') AS DATE) END AS x)
+      GROUP BY feed_id)
+SELECT a.feed_id, a.publisher, a.fetched_at,
+       coalesce((SELECT count(*) FROM conform_agency x WHERE x.feed_id = a.feed_id), 0) AS n_agencies,
+       coalesce((SELECT count(DISTINCT route_id) FROM conform_routes x WHERE x.feed_id = a.feed_id), 0) AS n_routes,
+       coalesce((SELECT count(DISTINCT stop_id) FROM conform_stops x WHERE x.feed_id = a.feed_id), 0) AS n_stops,
+       coalesce((SELECT count(DISTINCT trip_id) FROM conform_trips x WHERE x.feed_id = a.feed_id), 0) AS n_trips,
+       coalesce((SELECT count(*) FROM conform_stop_times x WHERE x.feed_id = a.feed_id), 0) AS n_stop_times,
+       d.lo AS first_service_date, d.hi AS last_service_date
+FROM a LEFT JOIN d ON d.feed_id = a.feed_id
+"""

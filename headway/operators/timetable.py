@@ -447,3 +447,37 @@ FROM t JOIN tt ON tt.feed_id = t.feed_id AND tt.trip_id = t.trip_id
 WHERE tt.start_secs IS NOT NULL
 WINDOW w AS (PARTITION BY t.feed_id, t.block_id, t.service_id ORDER BY tt.start_secs, t.trip_id)
 """
+
+CHECK_STOP_TIME_ORDER_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM conform_stop_times),
+bad AS (SELECT feed_id, trip_id FROM d WHERE stop_sequence IS NOT NULL
+        GROUP BY feed_id, trip_id HAVING count(*) > count(DISTINCT stop_sequence)),
+c AS (
+  SELECT feed_id, trip_id, stop_sequence, {_sql_secs('arrival_time')} AS a, {_sql_secs('departure_time')} AS dp
+  FROM d WHERE stop_sequence IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM bad WHERE bad.feed_id = d.feed_id
+                    AND bad.trip_id IS NOT DISTINCT FROM d.trip_id)),
+w AS (
+  SELECT *, last_value(coalesce(dp, a) IGNORE NULLS) OVER (
+           PARTITION BY feed_id, trip_id ORDER BY stop_sequence
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM c)
+SELECT DISTINCT feed_id, trip_id, stop_sequence, 'departure_before_arrival' AS problem FROM w WHERE dp < a
+UNION
+SELECT DISTINCT feed_id, trip_id, stop_sequence, 'time_decreases' FROM w WHERE coalesce(a, dp) < prev
+"""
+
+VEHICLES_IN_SERVICE_SQL = f"""
+WITH tt AS ({TRIP_DURATIONS_SQL}),
+s AS (SELECT DISTINCT t.feed_id, t.trip_id, t.service_id, tt.start_secs, tt.end_secs
+      FROM conform_trips t JOIN tt ON tt.feed_id = t.feed_id AND tt.trip_id = t.trip_id
+      WHERE tt.start_secs IS NOT NULL AND tt.end_secs IS NOT NULL AND tt.start_secs <= tt.end_secs),
+e AS (SELECT feed_id, service_id, t, sum(d) AS d FROM (
+        SELECT feed_id, service_id, start_secs AS t, 1 AS d FROM s
+        UNION ALL SELECT feed_id, service_id, end_secs, -1 FROM s) GROUP BY ALL),
+r AS (SELECT *, sum(d) OVER (PARTITION BY feed_id, service_id ORDER BY t
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM e)
+SELECT feed_id, service_id, CAST(max(running) AS BIGINT) AS peak_trips,
+       CAST(arg_min(t, -running * 1e12 + t) AS BIGINT) AS peak_start_secs
+FROM r GROUP BY feed_id, service_id
+"""

@@ -3,7 +3,7 @@ import pytest
 from compare import assert_matches_sql
 from feeds import hand_feed, make_feed
 from headway import jobs
-from headway.operators import calendar, fares, network, timetable
+from headway.operators import calendar, fares, feeds, network, timetable
 from headway.operators.conform import open_feed, with_conformed
 
 ORACLES = [
@@ -13,7 +13,9 @@ ORACLES = [
     (timetable, "block_chains"), (calendar, "service_active_dates"),
     (calendar, "trips_per_service_date"), (calendar, "service_gaps"), (fares, "route_fares"),
     (fares, "fare_zone_pairs"), (network, "trips_per_mode"), (network, "transfer_hubs"),
-    (network, "route_overlap"),
+    (network, "route_overlap"), (timetable, "check_stop_time_order"),
+    (timetable, "vehicles_in_service"), (calendar, "annual_service_hours_per_route"),
+    (feeds, "feed_summary"),
 ]
 
 

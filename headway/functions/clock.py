@@ -58,22 +58,20 @@ def clock_seconds(c: Column | str) -> Column:
     """Seconds of an ``h:m:s`` clock with three integer parts, else null.
 
     Each part is an optionally signed integer (surrounding spaces allowed);
-    ``try_cast`` rejects anything else, so no regex is needed. The parts are
-    folded in one pass, so the input expression is referenced once: when a
-    filter on the result is pushed down through the conform projection, the
-    parse chain is inlined once instead of once per part.
+    ``try_cast`` rejects anything else, so no regex is needed. The expression
+    stays inside generated code. It names its input four times, so filter on
+    the result only after an aggregate or window: a filter pushed down through
+    the conform projection inlines the parse chain once per reference. Jobs
+    here group first and drop unknown times by an aggregate count.
     """
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("v"), F.lit(True).alias("ok"))
+    parts = F.split(_col(c), ":", -1)
 
-    def step(acc: Column, part: Column) -> Column:
-        value = part.try_cast("bigint")
-        return F.struct((acc["n"] + 1).alias("n"),
-                        F.try_add(F.try_multiply(acc["v"], F.lit(60)), F.coalesce(value, F.lit(0)))
-                        .cast("bigint").alias("v"),
-                        (acc["ok"] & value.isNotNull()).alias("ok"))
+    def part(i: int) -> Column:
+        return parts.getItem(i).try_cast("bigint")
 
-    return F.aggregate(F.split(_col(c), ":", -1), start, step,
-                       lambda acc: F.when((acc["n"] == 3) & acc["ok"], acc["v"]))
+    seconds = F.try_add(F.try_add(F.try_multiply(part(0), F.lit(3600)),
+                                  F.try_multiply(part(1), F.lit(60))), part(2))
+    return F.when(F.size(parts) == 3, seconds)
 
 
 def format_clock(secs: Column | str) -> Column:

@@ -27,6 +27,15 @@ def members_for(spark: SparkSession, feed_headers: dict[int, dict[str, str | Non
     return spark.createDataFrame(rows, MEMBERS_SCHEMA)
 
 
+# Member headers of a minimal well-formed feed, made up for the tests.
+HEADERS_FOR_TESTS = {
+    "agency.txt": "agency_id,agency_name", "routes.txt": "route_id,route_type",
+    "stops.txt": "stop_id,stop_name", "calendar.txt": "service_id,monday",
+    "trips.txt": "trip_id,route_id,service_id",
+    "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence",
+}
+
+
 def make_feed(spark: SparkSession, tables: dict[str, list[dict]], members=None,
               extra: dict[str, tuple[str, ...]] | None = None) -> Feed:
     extra = extra or {}

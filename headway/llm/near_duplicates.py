@@ -142,12 +142,29 @@ def _overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
     return out
 
 
+def _linkable(tokens: pa.Array, similarity: float) -> np.ndarray:
+    """The sets that have enough shingles in common with all others together to be similar to one of them."""
+    size = tokens.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(tokens)), size)
+    _, column = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+    left = np.ones(len(tokens), bool)
+    while True:
+        here = left[row]
+        row, column = row[here], column[here]
+        shared = np.bincount(column)[column] > 1 if len(column) else np.empty(0, bool)
+        enough = left & (np.bincount(row[shared], minlength=len(tokens)) >= similarity * size - 1e-4)
+        if (enough == left).all():
+            return np.flatnonzero(left)
+        left = enough
+
+
 def _compare(similarity: float, group: pa.Table) -> pa.Table:
     """Links of the sets in one bucket, or between two of its parts, that no earlier bucket has counted."""
     group = group.combine_chunks()
     _, one_each = np.unique(group["set_id"].to_numpy(), return_index=True)
     group = group.take(one_each)
     bucket, i, j = (group[c][0].as_py() for c in ("bucket", "i", "j"))
+    group = group.take(_linkable(group["tokens"].combine_chunks(), similarity))
     part = group["part"].to_numpy()
     left, right = np.flatnonzero(part == i), np.flatnonzero(part == j)
     column = lambda name, rows: group[name].combine_chunks().take(pa.array(rows))

@@ -23,8 +23,6 @@ NULL_MARKERS = (
 # leading point, optional exponent, optional surrounding whitespace.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-_LONG_LIMIT = 9.2e18
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,9 +46,9 @@ def to_bigint(c: Column | str) -> Column:
     never means.
     """
     s = _col(c)
-    as_double = s.try_cast("double")
-    whole = F.when((as_double % 1 == 0) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
-                   as_double.try_cast("bigint"))
+    # A decimal keeps all digits of a bigint; the double notices fractions too small for it.
+    exact = s.try_cast("decimal(38,18)")
+    whole = F.when((exact % 1 == 0) & (s.try_cast("double") % 1 == 0), exact.try_cast("bigint"))
     # Plain integers (the common case) parse without the pattern check.
     return F.coalesce(s.try_cast("bigint"), F.when(s.rlike(NUMBER_PATTERN), whole))
 

@@ -63,9 +63,7 @@ def conform_table(raw: DataFrame, spec: TableSpec, members: DataFrame | None = N
         return F.lit(None).cast("string")
 
     if spec.name == "stop_times" and "drop_off_time" in present and members is not None:
-        # One row per feed archive at most, so the flag table is as small as the
-        # archive listing and is shipped to every task instead of shuffling calls.
-        flags = F.broadcast(drop_off_from_time(members))
+        flags = drop_off_from_time(members)
         raw = raw.join(flags, "feed_id", "left")
         drop_off = F.when(F.col("use_drop_off_time"), source("drop_off_time")).otherwise(
             source("drop_off_type"))

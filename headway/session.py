@@ -61,7 +61,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
     """Write an intermediate result to the checkpoint folder and read it back.
 
     Later steps start from files that outlive an executor, a result that is

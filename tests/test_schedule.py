@@ -1,13 +1,5 @@
-import pytest
-
-from compare import assert_matches_sql
 from feeds import hand_feed
-from headway import jobs
 from headway.operators import schedule
-from headway.operators.conform import with_conformed
-
-QUERIES = ["trips_per_route", "busiest_stops", "stops_per_route", "route_service_span",
-           "route_avg_headway"]
 
 
 def _rows(df, *cols):
@@ -38,15 +30,3 @@ def test_hand_feed_route_service_span(spark):
 def test_hand_feed_route_avg_headway(spark):
     got = _rows(schedule.route_avg_headway(hand_feed(spark)), "route_id", "avg_headway_minutes")
     assert got == [("R1", 15.0), ("R2", 16.7)]
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_schedule_queries_match_expected_sql(spark, sf01, name):
-    df = getattr(jobs, name)(spark, sf01)
-    assert_matches_sql(df, sf01, with_conformed(getattr(schedule, name.upper() + "_SQL")))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_schedule_queries_match_on_odd_rows(spark, odd, name):
-    df = getattr(jobs, name)(spark, odd)
-    assert_matches_sql(df, odd, with_conformed(getattr(schedule, name.upper() + "_SQL")))

@@ -63,6 +63,10 @@ class RawFeed:
             return self.spark.createDataFrame([], MEMBERS_SCHEMA)
         return self._members
 
+    @property
+    def has_listing(self) -> bool:
+        return self._members is not None
+
     def has(self, name: str) -> bool:
         return name in self._tables
 

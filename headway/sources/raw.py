@@ -110,6 +110,13 @@ def header_columns(header: Column) -> Column:
     return F.transform(names, lambda n: F.regexp_replace(n, "^[ \ufeff]+", ""))
 
 
+def listing(headers: DataFrame) -> DataFrame:
+    """Member listing of feeds read from storage, from ``feed_id``, ``table_name`` and the header's ``names``."""
+    known = {"feed_id": F.col("feed_id"), "member_path": F.concat("table_name", F.lit(".txt")),
+             "header": F.when(F.col("names").isNotNull(), F.concat_ws(",", "names"))}
+    return headers.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MEMBERS_SCHEMA])
+
+
 def table_members(members: DataFrame) -> DataFrame:
     """One row per distinct listed table member: feed_id, table_name, header, columns."""
     return (

@@ -28,11 +28,10 @@ from headway.session import stored
 #: Words whose counts every task holds, and words that the model tells apart.
 TABLE_WORDS = 400_000
 MODEL_WORDS = 4096
-#: Share of the training texts that the network learns from, and the fewest of them if there are as many.
-TRAINED_SHARE = 0.04
-TRAINED_TEXTS = 2000
 TEXTS_A_LEARNER = 1000
 AVERAGED = 2
+#: Weights that travel together when those of all tasks are averaged.
+SLICE = 256
 _END = np.uint64(1)
 
 
@@ -98,11 +97,9 @@ def look_up(vocabulary: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.n
             np.where(there, vocabulary.counts[at], 0)[place], there[place])
 
 
-def train_model(docs: DataFrame, key: str, text: str, vocabulary: Vocabulary, n_texts: int, rare: int) -> gru.Weights:
-    """Train on a fixed share of the texts, in tasks of their own, and average the weights."""
+def train_model(docs: DataFrame, text: str, vocabulary: Vocabulary, n_texts: int, rare: int) -> gru.Weights:
+    """Train on all texts, each task on its own share of them, and average the weights."""
     spark = docs.sparkSession
-    share = max(TRAINED_SHARE, min(1.0, TRAINED_TEXTS / max(1, n_texts)))
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit("train"), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
     words = spark.sparkContext.broadcast(vocabulary)
 
     def start():
@@ -111,12 +108,29 @@ def train_model(docs: DataFrame, key: str, text: str, vocabulary: Vocabulary, n_
             return [lists(pa.array(look_up(words.value, tokens)[0], pa.int32()), sizes)]
         return compute
 
-    learners = max(1, round(share * n_texts / TEXTS_A_LEARNER))
-    texts = stored(map_texts(chosen, text, [], "words array<int>", start).repartition(learners), "training-words")
+    learners = max(1, round(n_texts / TEXTS_A_LEARNER))
+    texts = stored(map_texts(docs, text, [], "words array<int>", start).repartition(learners), "training-words")
     own = np.zeros(vocabulary.rare)
     named = vocabulary.ids < vocabulary.rare
     own[vocabulary.ids[named]] = vocabulary.counts[named]
     weights = gru.initial(own, rare)
+    size = sum(x.size for x in weights.values())
+    n_slices = -(-size // SLICE)
+    schema = "slice int, weights array<float>"
+
+    def slices(at: np.ndarray, flat: np.ndarray) -> pa.RecordBatch:
+        values = lists(pa.array(flat, pa.float32()), np.full(len(at), SLICE))
+        return pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), values], names=["slice", "weights"])
+
+    def average(batches):
+        total, n = np.zeros((n_slices, SLICE)), np.zeros(n_slices)
+        for b in batches:
+            at = b.column(0).to_numpy()
+            np.add.at(total, at, b.column(1).flatten().to_numpy().reshape(-1, SLICE))
+            np.add.at(n, at, 1)
+        at = np.flatnonzero(n)
+        yield slices(at, (total[at] / n[at, None]).ravel())
+
     for _ in range(AVERAGED):
         shared = spark.sparkContext.broadcast(weights)
 
@@ -125,20 +139,19 @@ def train_model(docs: DataFrame, key: str, text: str, vocabulary: Vocabulary, n_
             if streams and sum(map(len, streams)):
                 trained = gru.train(shared.value, np.concatenate(streams), words.value.end)
                 flat = np.concatenate([trained[k].ravel() for k in sorted(trained)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat, pa.float32())],
-                                                 names=["place", "weight"])
+                yield slices(np.arange(n_slices), np.pad(flat, (0, n_slices * SLICE - len(flat))))
 
-        mean = (texts.mapInArrow(learn, "place int, weight float").groupBy("place")
-                .agg(F.avg("weight").alias("weight")).toArrow())
+        mean = texts.mapInArrow(learn, schema).repartition("slice").mapInArrow(average, schema).toArrow()
         if mean.num_rows:
-            flat = np.empty(mean.num_rows, np.float32)
-            flat[mean["place"].to_numpy()] = mean["weight"].to_numpy()
+            flat = np.empty((n_slices, SLICE), np.float32)
+            flat[mean["slice"].to_numpy()] = mean["weights"].combine_chunks().flatten().to_numpy().reshape(-1, SLICE)
+            flat = flat.ravel()[:size]
             ends = np.cumsum([weights[k].size for k in sorted(weights)])
             weights = {k: x.reshape(weights[k].shape) for k, x in zip(sorted(weights), np.split(flat, ends[:-1]))}
     return weights
 
 
-def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """Log10 probability of every whole text under word counts alone and under the model.
 
     Adds ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``,
@@ -150,7 +163,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], key: str
     vocabulary = frequent_words(counts)
     named = vocabulary.ids < vocabulary.rare
     rare = total.tokens - int(vocabulary.counts[named].sum()) + total.words - int(named.sum()) + 1
-    weights = train_model(training, key, text, vocabulary, total.texts, rare)
+    weights = train_model(training, text, vocabulary, total.texts, rare)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def start():

@@ -7,6 +7,7 @@ import numpy as np
 
 from headway.llm import gru, lm_scoring
 from headway.llm.tables import read_table
+from headway.session import stored
 
 
 def test_gradients_equal_differences(monkeypatch):
@@ -66,6 +67,14 @@ def test_rare_words_join_their_counts(spark, monkeypatch):
     assert all(math.isclose(r.base_score, expected) for r in rows if r.doc_id == 1)
 
 
+def test_network_learns_from_every_training_text(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(lm_scoring, "stored", lambda df, name: written.setdefault(name, stored(df, name)))
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('a b ', id % 7) AS text")
+    lm_scoring.score_texts(docs.limit(1), docs, ["doc_id"])
+    assert written["training-words"].count() == 5000
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id int, text string")
     assert lm_scoring.score_texts(empty, empty, ["doc_id"]).count() == 0

@@ -23,8 +23,9 @@ PATTERNS = {
     "date": r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
     "insurance": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
+#: Groups of digits with 13 or more in all, up to the next value of another kind: cards are looked for among them.
+PATTERNS["card"] = rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{'|'.join(PATTERNS.values())})[0-9]++)*+"
 _ANY = "|".join(PATTERNS.values())
 #: Days in 400 years, after which the calendar repeats: 189 * 773.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
@@ -85,6 +86,29 @@ def _refill(form: Column, digits: Column) -> Column:
         .otherwise(F.struct(F.concat(x["text"], c).alias("text"), x["at"].alias("at"))), lambda x: x["text"])
 
 
+def _cards(run: Column, key: str, back: bool) -> Column:
+    """Replace the valid card numbers in a run of digit groups: from each group on, the shortest that is valid."""
+    bare = lambda x: F.translate(x, " -", "")
+    head = lambda d: F.substr(d, F.lit(1), F.length(d) - 1)
+    valid = lambda x: F.length(bare(x)).between(13, 19) & once(bare(x), lambda d: _check_digit(head(d)) == F.right(d, F.lit(1)))
+    changed = lambda x: once(_number(head(bare(x)), key, "card", back), lambda new: _refill(x, F.concat(new, _check_digit(new))))
+    groups_of = lambda x: F.split(x, "(?<=[ -])")
+
+    def replaced(groups: Column) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            from_here = F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i)),
+                                    lambda n: F.array_join(F.slice(groups, i + 1, n), ""))
+            found = once(F.get(F.filter(from_here, valid), F.lit(0)), lambda x: F.when(x.isNull(), F.struct(
+                F.concat(done["text"], F.get(groups, i)).alias("text"), (i + 1).alias("next"))).otherwise(F.struct(
+                    F.concat(done["text"], changed(x)).alias("text"), (i + F.size(groups_of(F.regexp_replace(x, "[ -]$", "")))).alias("next"))))
+            return F.when(i < done["next"], done).otherwise(found)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), F.struct(F.lit("").alias("text"), F.lit(0).alias("next")),
+                           step, lambda done: done["text"])
+
+    return once(groups_of(run), replaced)
+
+
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     """The pseudonym of one match; a number or date that fails its validation stays.
 
@@ -101,9 +125,6 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     first = F.to_date(F.lit(_FIRST_DAY))
     day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first).cast("bigint")
     date = F.date_add(first, permute(day, *[F.lit(n).cast("bigint") for n in _DAYS], key, "date", back).cast("int")).cast("string")
-    card = once(digits, lambda d: once(F.substr(d, F.lit(1), F.length(d) - 1), lambda head: F.when(
-        _check_digit(head) == F.right(d, F.lit(1)),
-        once(_number(head, key, "card", back), lambda new: _refill(value, F.concat(new, _check_digit(new))))).otherwise(value)))
     local = F.right(digits, F.lit(10))
     kept = F.substr(digits, F.lit(1), F.length(digits) - 10)
     return (F.when(F.contains(value, F.lit("@")), F.lit(None).cast("string") if back else mail)
@@ -111,7 +132,7 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
             .when(is_a("date"), F.coalesce(date, value))
             .when(is_a("insurance"), _refill(value, _number(digits, key, "insurance", back)))
             .when(is_a("address"), network)
-            .when(is_a("card"), card).otherwise(value))
+            .when(is_a("card"), _cards(value, key, back)).otherwise(value))
 
 
 def pseudonymize(docs: DataFrame, key: str, keep: list[str], text: str = "text") -> DataFrame:

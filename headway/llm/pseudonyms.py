@@ -15,17 +15,37 @@ from pyspark.sql import functions as F
 from headway.llm.tables import read_table
 
 ROUNDS = 8
+_ISO_DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+_DAY_FIRST = r"(?<![0-9./-])(?:0?[1-9]|[12][0-9]|3[01])([./-])(?:0?[1-9]|1[0-2])\1(?:1[89]|2[01])[0-9]{2}(?![0-9]|[./-][0-9])"
+#: The same without a group to refer to, as patterns are joined.
+_DAY_FIRST = "|".join(_DAY_FIRST.replace("([./-])", x).replace(r"\1", x) for x in (r"\.", "/", "-"))
+#: Phone numbers: with a country code, then as written in North America, France, Germany, Britain and Spain.
+_PHONES = (
+    r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
+    r"\+[1-9][0-9]{0,2}[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?[0-9]{2}){4}(?![0-9])",
+    rf"\+(?=[0-9](?:[ ()./-]{{0,3}}[0-9]){{7}})[1-9][0-9]{{0,2}}[ .-](?:\(0\) ?)?\(?[0-9]{{1,5}}\)?(?:[ ./-](?!{_ISO_DATE}|{_DAY_FIRST})[0-9]{{2,8}}(?![0-9])){{1,3}}",
+    r"\+[1-9][0-9]{7,14}(?![0-9])",
+    r"(?<![0-9+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])",
+    r"(?<![0-9+.-])0[0-9](?:[ .-][0-9]{2}){4}(?![0-9-])",
+    r"(?<![0-9+.-])\(?0[0-9]{2,4}\)?[ /-][0-9]{5,8}(?![0-9-])",
+    r"(?<![0-9+.-])\(?0[0-9]{2,4}\)? [0-9]{3,4} [0-9]{3,4}(?![0-9-])",
+    r"(?<![0-9+.-])[6-9][0-9]{2}(?: [0-9]{3}){2}(?! ?[0-9]|-)",
+    r"(?<![0-9+.-])[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}(?! ?[0-9]|-)",
+)
+_COUNTRY = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"
 _NAME = r"\p{L}0-9._%+-"
 #: Each kind of personal data and what it looks like, in the order in which they are tried.
 PATTERNS = {
     "email": rf"(?<![{_NAME}])[{_NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "phone": r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
-    "date": r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
+    "phone": "|".join(_PHONES),
+    "date": f"{_ISO_DATE}|{_DAY_FIRST}",
     "insurance": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
 }
 #: Groups of digits with 13 or more in all, up to the next value of another kind: cards are looked for among them.
-PATTERNS["card"] = rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{'|'.join(PATTERNS.values())})[0-9]++)*+"
+#: Groups inside a card can look like a phone number, which therefore begins only where a whole card fits before it.
+_OTHERS = "|".join(rf"(?:(?<=[0-9]{{13}}[ -])|(?<=[0-9 -]{{17}}))(?:{x})" if kind == "phone" else x for kind, x in PATTERNS.items())
+PATTERNS["card"] = rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{_OTHERS})[0-9]++)*+"
 _ANY = "|".join(PATTERNS.values())
 #: Days in 400 years, after which the calendar repeats: 189 * 773.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
@@ -123,12 +143,19 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     network = once(permute(as_number, F.lit(65536).cast("bigint"), F.lit(65536).cast("bigint"), key, "address", back),
                    lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(255) for s in (24, 16, 8, 0)]))
     first = F.to_date(F.lit(_FIRST_DAY))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first).cast("bigint")
+    parts = F.split(value, "[./-]")
+    day_first = ~value.rlike("^[0-9]{4}")
+    iso = F.when(day_first, F.concat_ws("-", F.get(parts, F.lit(2)), F.lpad(F.get(parts, F.lit(1)), 2, "0"), F.lpad(parts[0], 2, "0"))).otherwise(value)
+    day = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), first).cast("bigint")
     date = F.date_add(first, permute(day, *[F.lit(n).cast("bigint") for n in _DAYS], key, "date", back).cast("int")).cast("string")
-    local = F.right(digits, F.lit(10))
-    kept = F.substr(digits, F.lit(1), F.length(digits) - 10)
+    mark = F.regexp_extract(value, "[./-]", 0)
+    short = value.rlike("(?:^|[./-])[0-9][./-]")
+    part = lambda x, at: F.when(short, F.regexp_replace(F.substring(x, at, 2), "^0", "")).otherwise(F.substring(x, at, 2))
+    date = once(date, lambda x: F.when(day_first, F.concat(part(x, 9), mark, part(x, 6), mark, F.substring(x, 1, 4))).otherwise(x))
+    code = F.when(F.startswith(value, F.lit("+")), F.regexp_extract(digits, _COUNTRY, 0)).otherwise(F.substring(digits, 1, 1))
+    phone = once(F.substr(digits, F.length(code) + 1), lambda local: _refill(value, F.concat(code, _number(local, key, "phone", back))))
     return (F.when(F.contains(value, F.lit("@")), F.lit(None).cast("string") if back else mail)
-            .when(is_a("phone"), _refill(value, F.concat(kept, _number(local, key, "phone", back))))
+            .when(is_a("phone"), phone)
             .when(is_a("date"), F.coalesce(date, value))
             .when(is_a("insurance"), _refill(value, _number(digits, key, "insurance", back)))
             .when(is_a("address"), network)

@@ -51,3 +51,18 @@ def test_cards_beside_other_numbers(spark):
     assert rows[2].text.startswith(f"{new} ") and "97.51.17.173" not in rows[2].text
     assert (rows[3].text, rows[4].text) == (f"12 {new}", f"{new} {new} 7")
     assert rows[5].text.startswith(f"{new} ") and "2024-02-29" not in rows[5].text
+
+
+def test_phone_and_date_forms(spark):
+    # Phone numbers and dates made up for the test.
+    values = ["(555) 123-4567", "555-123-4567", "+44 20 7946 0958", "+33 6 12 34 56 78", "+34 612 345 678", "+49 30 901820",
+              "06 12 34 56 78", "030 901820", "020 7946 0958", "612 345 678", "12/03/1990", "03.12.1990", "3.12.1990"]
+    docs = spark.createDataFrame([(i, f"on {v}, then") for i, v in enumerate(values)] + [(99, "4111 0111 1111 1112 on 31.02.1990")],
+                                 "doc_id int, text string")
+    new = p.pseudonymize(docs, "key", ["doc_id"]).withColumn("value", F.regexp_extract("text", "^on (.*), then$", 1))
+    rows = {r.doc_id: r for r in new.withColumn("old", p.pseudonym(F.col("value"), "key", back=True)).collect()}
+    for i, v in enumerate(values):
+        assert rows[i].value != v and rows[i].n_replaced == 1, v
+        assert [c for c in rows[i].value if not c.isdigit()] == [c for c in v if not c.isdigit()], v
+        assert v == "3.12.1990" or rows[i].old == v, (v, rows[i])
+    assert rows[99].text.endswith("31.02.1990")

@@ -59,15 +59,14 @@ def build_tokenizer(tokens: tuple[bytes, ...]) -> Tokenizer:
 def character_kinds() -> np.ndarray:
     """Whether each code point is white space, a letter, a number or another character, as the library has it."""
     kinds = np.full(0x110000, _OTHER, np.uint8)
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    text = "".join(map(chr, points))
-    place = np.array(points)
-    for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
-        rest = pre_tokenizers.Split(Regex(pattern), "removed").pre_tokenize_str(text)
-        found = np.ones(len(place), bool)
-        for _, (start, end) in rest:
-            found[start:end] = False
-        kinds[place[found]] = kind
+    for first in range(0, len(kinds), 1 << 14):  # the library returns objects, so a part at a time
+        points = np.array([c for c in range(first, first + (1 << 14)) if not 0xD800 <= c < 0xE000])
+        text = "".join(map(chr, points))
+        for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+            found = np.ones(len(points), bool)
+            for _, (start, end) in pre_tokenizers.Split(Regex(pattern), "removed").pre_tokenize_str(text):
+                found[start:end] = False
+            kinds[points[found]] = kind
     return kinds
 
 

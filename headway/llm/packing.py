@@ -160,6 +160,12 @@ def _arrow(values: np.ndarray | pa.Array) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 
 
+def _binary(ids: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The bytes of ``length`` ids in turn, as a column."""
+    bounds = np.concatenate([[0], np.cumsum(4 * length)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+
 def _packed(parts: Iterator[_Items], schema: T.StructType, tiers: tuple[int, ...], at_once: int,
             last: bool) -> Iterator[pa.RecordBatch]:
     """Pack items as they come; the incomplete window at the end has a number only if this is the ``last`` step."""
@@ -193,12 +199,11 @@ def _packed(parts: Iterator[_Items], schema: T.StructType, tiers: tuple[int, ...
         offset = before - np.repeat(before[opens], np.diff(np.append(opens, len(window))))
         tier = np.where(tier == 0, tiers[0], tier) if last else tier
         group = step_groups(np.add.reduceat(np.square(length), opens), tier[opens])[window]
-        raw = memoryview(items.ids.astype("<u4").tobytes())
         columns = {
             "start": items.start[item] + start, "length": length, "doc_tokens": items.doc_tokens[item],
             "sequence_id": pa.array(base + n_windows + window, mask=tier == 0), "offset": offset,
             "tier": tier.astype(np.int32), "step_group": base + n_groups + group,
-            "ids": pa.array([raw[4 * b:4 * (b + n)] for b, n in zip(begin.tolist(), length.tolist())], pa.binary())}
+            "ids": _binary(items.ids[gather(begin, length)].astype("<u4"), length)}
         kept = items.kept.take(pa.array(item))
         table = pa.table([*kept.columns, *map(_arrow, columns.values())], names=schema.names)
         n_windows += int(window[-1]) + 1

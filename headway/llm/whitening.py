@@ -28,6 +28,8 @@ from headway.session import stored
 COMPONENTS = 32
 #: Products of a filter between two orthogonalisations.
 DEGREE = 12
+#: Products that look for the least variance, where it matters.
+PROBES = 8
 #: Largest distance of a certified component from its product, relative to the largest variance.
 TOLERANCE = 2e-14
 #: Least share of the total variance that a component has; below it only rounding is left.
@@ -80,7 +82,7 @@ def fit_whitening(vectors: DataFrame, column: str, width: int, components: int =
                      lambda rows: np.array([np.square(_deviations(rows, n, sums) / n).sum()]))[0] / n
     draw = np.random.default_rng(0)
     block = np.linalg.qr(draw.standard_normal((width, min(width, components + components // 2))))[0]
-    before = np.inf
+    before, least = np.inf, None
     while True:
         image = product(block)
         values, turn = np.linalg.eigh((block.T @ image + image.T @ block) / 2)
@@ -97,7 +99,10 @@ def fit_whitening(vectors: DataFrame, column: str, width: int, components: int =
             before = np.inf
             continue
         before = error
-        block = np.linalg.qr(_filtered(product, block, image, max(values[-1], 0.0), largest))[0]
+        edge = max(values[-1], 0.0)
+        if least is None:  # where variances differ much, nothing is gained over 0
+            least = _least_variance(product, width, draw) if edge > largest / 4 else 0.0
+        block = np.linalg.qr(_filtered(product, block, image, min(least, 0.99 * edge), edge, largest))[0]
     kept = np.flatnonzero(values[:wanted] > LEAST_SHARE * variance)
     block, image, values = block[:, kept], image[:, kept], values[kept]
     scale = np.sqrt(values)
@@ -106,21 +111,39 @@ def fit_whitening(vectors: DataFrame, column: str, width: int, components: int =
                      float(np.abs(covariance - np.eye(len(kept))).max(initial=0.0)))
 
 
-def _filtered(product, block: np.ndarray, image: np.ndarray, edge: float, largest: float) -> np.ndarray:
-    """The Chebyshev polynomial of the covariance that stays small on variances from 0 to ``edge``, times the block.
+def _least_variance(product, width: int, draw: np.random.Generator) -> float:
+    """About the smallest variance, from a few Lanczos steps: their estimate less the error that it shows."""
+    basis, images = draw.standard_normal((width, 1)), np.zeros((width, 0))
+    basis /= np.linalg.norm(basis)
+    while True:
+        images = np.hstack([images, product(basis[:, -1:])])
+        rest = images[:, -1]
+        for _ in range(2):
+            rest = rest - basis @ (basis.T @ rest)
+        size = np.linalg.norm(rest)
+        if images.shape[1] == PROBES or size <= TOLERANCE * np.linalg.norm(images[:, -1]):
+            break
+        basis = np.hstack([basis, rest[:, None] / size])
+    values, turn = np.linalg.eigh(basis.T @ images)
+    low = turn[:, 0]
+    return max(0.0, values[0] - np.linalg.norm(images @ low - values[0] * (basis @ low)))
+
+
+def _filtered(product, block: np.ndarray, image: np.ndarray, least: float, edge: float, largest: float) -> np.ndarray:
+    """The Chebyshev polynomial of the covariance that stays small on variances from ``least`` to ``edge``, times the block.
 
     Each step is scaled by the polynomial's value at the largest variance,
     which keeps the numbers near 1. ``image`` is the first product.
     """
-    half = edge / 2
+    middle, half = (edge + least) / 2, (edge - least) / 2
     if not half:
         return image
-    first = half / (largest - half)
+    first = half / (largest - middle)
     scale = first
-    last, block = block, (image - half * block) * (scale / half)
+    last, block = block, (image - middle * block) * (scale / half)
     for _ in range(DEGREE - 1):
         following = 1 / (2 / first - scale)
-        last, block = block, (product(block) - half * block) * (2 * following / half) - scale * following * last
+        last, block = block, (product(block) - middle * block) * (2 * following / half) - scale * following * last
         scale = following
     return block
 

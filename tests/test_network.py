@@ -6,7 +6,7 @@ from feeds import make_feed
 from headway.functions.geo import haversine_m
 from headway.functions.values import to_bigint
 from headway.operators import network
-from headway.sources.csv_folders import read_table_files
+from headway.sources.csv_folders import read_csv_folders
 
 
 def test_routes_without_a_mode_keep_their_trips(spark):
@@ -33,5 +33,5 @@ def test_csv_columns_keep_their_place(spark, tmp_path):
     names = ["stop_id", "", *[f"x{i}" for i in range(80)], "stop_name", "stop_id"]
     values = ["A", "none", *map(str, range(80)), "Name", "B"]
     (tmp_path / "7" / "stops.txt").write_text(",".join(names) + "\n" + ",".join(values) + "\nC\n")
-    rows, _ = read_table_files(spark, f"{tmp_path}/*/stops.txt", lambda f: F.lit(7), ["stop_id", "stop_name", "stop_desc"])
+    rows = read_csv_folders(spark, str(tmp_path)).table("stops").select("feed_id", "stop_id", "stop_name", "stop_desc")
     assert sorted(map(tuple, rows.collect())) == [(7, "A", "Name", None), (7, "C", None, None)]

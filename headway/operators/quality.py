@@ -217,28 +217,34 @@ def check_required_files(feed: Feed) -> DataFrame:
 
 # --- all rules -----------------------------------------------------------------
 
+def _row_violations(feed: Feed, name: str) -> DataFrame:
+    """Broken key, not-null, domain and clock rules of a table, from one pass over it.
+
+    Rows are counted for each key value, together with the rules they break;
+    a second, much smaller aggregate adds the counts up for each feed.
+    """
+    spec = FEED_TABLES[name]
+    rules = [("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+    rules += [("domain", c, ~F.col(c).isin(0, 1)) for c in spec.flags]
+    rules += [("clock", c, bad_clock(c)) for c, kind in spec.columns if kind == CLOCK]
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key])
+    keys = feed.table(name).groupBy(FEED, *spec.key).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.count_if(broken).alias(f"__{i}") for i, (_, _, broken) in enumerate(rules)])
+    sums = keys.groupBy(FEED).agg(
+        F.sum(F.when(complete & (F.col("__rows") > 1), F.col("__rows"))).alias("__key"),
+        *[F.sum(f"__{i}").alias(f"__{i}") for i in range(len(rules))])
+    found = [("primary_key", ",".join(spec.key), "__key")] + [(rule, c, f"__{i}") for i, (rule, c, _) in enumerate(rules)]
+    each = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(columns).alias("columns"), F.col(total).alias("n_rows"))
+                               for rule, columns, total in found])).alias("x")
+    return sums.select(FEED, F.lit(name).alias("table_name"), each).select(FEED, "table_name", "x.*").where("n_rows > 0")
+
+
 def feed_violations(feed: Feed) -> DataFrame:
     """Every constraint violation of every feed in one schema (report-only validation).
 
     Columns: feed_id, table_name, rule, columns, n_rows.
     """
-    frames = []
-    for name, spec in FEED_TABLES.items():
-        frames.append(_key_groups(feed, name).groupBy(FEED, "table_name")
-                      .agg(F.sum("n_rows").alias("n_rows"))
-                      .select(FEED, "table_name", F.lit("primary_key").alias("rule"),
-                              F.lit(",".join(spec.key)).alias("columns"), "n_rows"))
-    frames.append(check_not_null(feed).select(
-        FEED, "table_name", F.lit("not_null").alias("rule"), F.col("column_name").alias("columns"),
-        "n_rows"))
-    frames.append(check_domains(feed).groupBy(FEED, "table_name", "column_name")
-                  .agg(F.sum("n_rows").alias("n_rows"))
-                  .select(FEED, "table_name", F.lit("domain").alias("rule"),
-                          F.col("column_name").alias("columns"), "n_rows"))
-    frames.append(check_clock_format(feed).groupBy(FEED, "table_name", "column_name")
-                  .agg(F.sum("n_rows").alias("n_rows"))
-                  .select(FEED, "table_name", F.lit("clock").alias("rule"),
-                          F.col("column_name").alias("columns"), "n_rows"))
+    frames = [_row_violations(feed, name) for name in FEED_TABLES]
     frames.append(orphans(feed).groupBy(FEED, "child_table", "child_column")
                   .agg(F.sum("n_rows").alias("n_rows"))
                   .select(FEED, F.col("child_table").alias("table_name"),

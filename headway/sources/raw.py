@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,3 +127,21 @@ def table_members(members: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("columns", header_columns(F.col("header")))
     )
+
+
+def raw_fingerprints(raw: RawFeed) -> DataFrame:
+    """A fingerprint of each listed feed (feed_id, fingerprint): equal if its rows and members are, in any order."""
+    tables = {"feed_members": raw.members.select("feed_id", "member_path", "header")}
+    tables |= {name: raw.table(name) for name in FEED_TABLES if raw.has(name)}
+    sums = []
+    for name, table in tables.items():
+        columns = sorted(c for c in table.columns if c != "feed_id")
+        # A null leaves a hash as it is, so each value is hashed with its column's name.
+        row = [F.when(F.col(c).isNotNull(), F.struct(F.lit(c), c)) for c in columns]
+        sums.append(table.select("feed_id", F.xxhash64(*row).alias("a"), F.xxhash64(F.lit(1), *row).alias("b"))
+                    .groupBy("feed_id").agg(F.concat_ws(":", F.lit(name), F.count(F.lit(1)), F.sum(F.col("a").cast("decimal(20,0)")),
+                                                        F.sum(F.col("b").cast("decimal(20,0)"))).alias("sums")))
+    together = reduce(DataFrame.unionByName, sums)
+    listed = raw.members.select("feed_id").distinct()
+    return (together.join(listed, "feed_id", "left_semi").groupBy("feed_id")
+            .agg(F.sha2(F.array_join(F.sort_array(F.collect_list("sums")), "\n"), 256).alias("fingerprint")))

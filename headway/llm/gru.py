@@ -39,9 +39,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def read(w: Weights, words: np.ndarray, fresh: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """States after each of the ``words`` (step, text); ``fresh`` marks where a text begins and the state is empty."""
-    inputs = (w["embed"] @ w["inward"] + w["bias"])[words]
+def word_inputs(w: Weights) -> np.ndarray:
+    """What each word adds to the gates."""
+    return w["embed"] @ w["inward"] + w["bias"]
+
+
+def read(w: Weights, table: np.ndarray, words: np.ndarray, fresh: np.ndarray, state: np.ndarray,
+         trace: list | None = None) -> np.ndarray:
+    """States after each of the ``words`` (step, text); ``fresh`` marks where a text begins and the state is empty.
+
+    ``table`` holds the words' inputs to the gates.
+    """
+    inputs = table[words]
     states = np.empty((*words.shape, HIDDEN), np.float32)
     for t in range(len(words)):
         state = np.where(fresh[t][:, None], np.float32(0), state)
@@ -56,44 +65,54 @@ def read(w: Weights, words: np.ndarray, fresh: np.ndarray, state: np.ndarray, tr
     return states
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _choices(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray,
+             errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of the ``chosen`` output of each state under a softmax, and the loss gradient if asked for."""
+    rows, x = np.arange(len(states)), states @ weights
+    x += bias
+    x -= x.max(1, keepdims=True)
+    picked = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    if errors:
+        x /= total[:, None]
+        x[rows, chosen] -= 1
+    return picked - np.log(total), x if errors else None
 
 
-def log_probability(w: Weights, states: np.ndarray, words: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
+def log_probability(w: Weights, states: np.ndarray, words: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each word after its state, and the loss gradient of the states if asked for."""
-    n, classes = len(words), len(w["word"])
-    kind = words // WIDTH
-    logs = _log_softmax(states @ w["class"] + w["class_bias"])
-    out = logs[np.arange(n), kind]
-    back = np.zeros_like(states)
-    if grads is not None:
-        error = np.exp(logs)
-        error[np.arange(n), kind] -= 1
+    classes, learns = len(w["word"]), grads is not None
+    kind = (words // WIDTH).astype(np.int16)
+    order = np.argsort(kind, kind="stable")  # words of a class lie together, rare ones last
+    states, words, kind = states[order], words[order], kind[order]
+    ends = np.searchsorted(kind, np.arange(classes + 1))
+    logs, error = _choices(states, w["class"], w["class_bias"], kind, learns)
+    if learns:
         grads["class"], grads["class_bias"] = states.T @ error, error.sum(0)
         grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        back += error @ w["class"].T
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(classes + 1))
+        back = error @ w["class"].T
     for k in range(classes):
-        at = order[ends[k]:ends[k + 1]]
-        if len(at):
-            logs = _log_softmax(states[at] @ w["word"][k] + w["word_bias"][k])
-            place = words[at] % WIDTH
-            out[at] += logs[np.arange(len(at)), place]
-            if grads is not None:
-                error = np.exp(logs)
-                error[np.arange(len(at)), place] -= 1
-                grads["word"][k], grads["word_bias"][k] = states[at].T @ error, error.sum(0)
-                back[at] += error @ w["word"][k].T
-    return out, back
+        part = slice(ends[k], ends[k + 1])
+        if ends[k] < ends[k + 1]:
+            own, error = _choices(states[part], w["word"][k], w["word_bias"][k], words[part] % WIDTH, learns)
+            logs[part] += own
+            if learns:
+                grads["word"][k], grads["word_bias"][k] = states[part].T @ error, error.sum(0)
+                back[part] += error @ w["word"][k].T
+    out = np.empty_like(logs)
+    out[order] = logs
+    if not learns:
+        return out, None
+    found = np.empty_like(back)
+    found[order] = back
+    return out, found
 
 
 def gradients(w: Weights, words: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray, float]:
     """Gradients of the mean loss over one window (truncated there), its last state, and the loss."""
     trace: list = []
-    states = read(w, words, fresh, state, trace)
+    states = read(w, word_inputs(w), words, fresh, state, trace)
     grads: Weights = {}
     logs, back = log_probability(w, states.reshape(-1, HIDDEN), targets.ravel(), grads)
     back = back.reshape(states.shape)
@@ -110,19 +129,22 @@ def gradients(w: Weights, words: np.ndarray, targets: np.ndarray, fresh: np.ndar
         grads["again"] += before.T @ own
         later = np.where(fresh[t][:, None], np.float32(0), error * keep + own @ w["again"].T)
     flat = inputs.reshape(-1, 3 * HIDDEN)
-    table = np.zeros((len(w["embed"]), 3 * HIDDEN), np.float32)
-    np.add.at(table, words.ravel(), flat)
-    grads["inward"], grads["bias"] = w["embed"].T @ table, flat.sum(0)
-    grads["embed"] = table @ w["inward"].T
+    named = words.ravel()
+    order = np.argsort(named.astype(np.int16) if len(w["embed"]) < 1 << 15 else named, kind="stable")
+    named = named[order]
+    first = np.flatnonzero(np.diff(named, prepend=-1))
+    grads["inward"], grads["bias"] = w["embed"][words.ravel()].T @ flat, flat.sum(0)
+    grads["embed"] = np.zeros_like(w["embed"])
+    grads["embed"][named[first]] = np.add.reduceat((flat @ w["inward"].T)[order], first)
     return {k: g / words.size for k, g in grads.items()}, states[-1], float(-logs.mean())
 
 
-def train(w: Weights, words: np.ndarray, end: int, lanes: int = 32, steps: int = 24, rate: float = 0.01) -> Weights:
+def train(w: Weights, words: np.ndarray, end: int, lanes: int = 512, steps: int = 24, rate: float = 0.03) -> Weights:
     """One pass over a stream of texts, each closed by the word ``end``, read in parallel lanes (Adam)."""
     w = {k: v.copy() for k, v in w.items()}
     lanes = max(1, min(lanes, len(words) // steps))
-    length = len(words) // lanes
-    after = words[:lanes * length].reshape(lanes, length).T
+    length = -(-len(words) // lanes)
+    after = np.pad(words, (0, lanes * length - len(words)), constant_values=end).reshape(lanes, length).T
     before = np.concatenate([np.full((1, lanes), end, after.dtype), after[:-1]])
     state = np.zeros((lanes, HIDDEN), np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
@@ -142,7 +164,7 @@ def score(w: Weights, words: np.ndarray, sizes: np.ndarray, end: int, steps: int
     """Natural log-probability of whole texts (``sizes`` words each, the closing ``end`` included)."""
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    total = np.zeros(len(sizes))
+    total, table = np.zeros(len(sizes)), word_inputs(w)
     state = np.zeros((len(sizes), HIDDEN), np.float32)
     for begin in range(0, int(sizes.max(initial=0)), steps):
         live = int(np.searchsorted(-sizes, -begin))
@@ -150,7 +172,7 @@ def score(w: Weights, words: np.ndarray, sizes: np.ndarray, end: int, steps: int
         valid = at < sizes[:live]
         after = words[np.where(valid, starts[:live] + at, 0)]
         before = np.where(at > 0, words[np.where(valid & (at > 0), starts[:live] + at - 1, 0)], end)
-        states = read(w, before, np.broadcast_to(at == 0, before.shape), state[:live])
+        states = read(w, table, before, np.broadcast_to(at == 0, before.shape), state[:live])
         state = states[-1]
         logs, _ = log_probability(w, states[valid], after[valid])
         total[:live] += np.bincount(np.nonzero(valid)[1], logs, live)

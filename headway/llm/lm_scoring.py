@@ -28,8 +28,7 @@ from headway.session import stored
 #: Words whose counts every task holds, and words that the model tells apart.
 TABLE_WORDS = 400_000
 MODEL_WORDS = 4096
-TEXTS_A_LEARNER = 1000
-AVERAGED = 2
+TEXTS_A_LEARNER = 4000
 #: Weights that travel together when those of all tasks are averaged.
 SLICE = 256
 _END = np.uint64(1)
@@ -131,23 +130,22 @@ def train_model(docs: DataFrame, text: str, vocabulary: Vocabulary, n_texts: int
         at = np.flatnonzero(n)
         yield slices(at, (total[at] / n[at, None]).ravel())
 
-    for _ in range(AVERAGED):
-        shared = spark.sparkContext.broadcast(weights)
-
-        def learn(batches, shared=shared):
-            streams = [b.column(0).flatten().to_numpy() for b in batches]
-            if streams and sum(map(len, streams)):
-                trained = gru.train(shared.value, np.concatenate(streams), words.value.end)
-                flat = np.concatenate([trained[k].ravel() for k in sorted(trained)])
-                yield slices(np.arange(n_slices), np.pad(flat, (0, n_slices * SLICE - len(flat))))
-
-        mean = texts.mapInArrow(learn, schema).repartition("slice").mapInArrow(average, schema).toArrow()
-        if mean.num_rows:
-            flat = np.empty((n_slices, SLICE), np.float32)
-            flat[mean["slice"].to_numpy()] = mean["weights"].combine_chunks().flatten().to_numpy().reshape(-1, SLICE)
-            flat = flat.ravel()[:size]
-            ends = np.cumsum([weights[k].size for k in sorted(weights)])
-            weights = {k: x.reshape(weights[k].shape) for k, x in zip(sorted(weights), np.split(flat, ends[:-1]))}
+    shared = spark.sparkContext.broadcast(weights)
+
+    def learn(batches):
+        streams = [b.column(0).flatten().to_numpy() for b in batches]
+        if streams and sum(map(len, streams)):
+            trained = gru.train(shared.value, np.concatenate(streams), words.value.end)
+            flat = np.concatenate([trained[k].ravel() for k in sorted(trained)])
+            yield slices(np.arange(n_slices), np.pad(flat, (0, n_slices * SLICE - len(flat))))
+
+    mean = texts.mapInArrow(learn, schema).repartition("slice").mapInArrow(average, schema).toArrow()
+    if mean.num_rows:
+        flat = np.empty((n_slices, SLICE), np.float32)
+        flat[mean["slice"].to_numpy()] = mean["weights"].combine_chunks().flatten().to_numpy().reshape(-1, SLICE)
+        flat = flat.ravel()[:size]
+        ends = np.cumsum([weights[k].size for k in sorted(weights)])
+        weights = {k: x.reshape(weights[k].shape) for k, x in zip(sorted(weights), np.split(flat, ends[:-1]))}
     return weights
 
 
@@ -185,7 +183,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     keep = [c for c in keep if c not in added]
     found = map_texts(docs, text, keep, "__tokens bigint, __known bigint, __base double, __model double, __others array<bigint>",
-                      start, limit=1 << 22)
+                      start, limit=1 << 23)
     found = stored(found.withColumn("__row", F.monotonically_increasing_id()), "scores")
     others = (found.select("__row", F.explode("__others").alias("word")).join(counts, "word").groupBy("__row")
               .agg(F.count(F.lit(1)).alias("__more"), F.sum(F.log10(F.col("n") + 1)).alias("__weight")))

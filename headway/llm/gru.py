@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 64
-HIDDEN = 32
+HIDDEN = 24
 EMBEDDING = 16
 
 Weights = dict[str, np.ndarray]

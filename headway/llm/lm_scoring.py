@@ -27,7 +27,7 @@ from headway.session import stored
 
 #: Words whose counts every task holds, and words that the model tells apart.
 TABLE_WORDS = 400_000
-MODEL_WORDS = 4096
+MODEL_WORDS = 2048
 TEXTS_A_LEARNER = 4000
 #: Weights that travel together when those of all tasks are averaged.
 SLICE = 256

@@ -39,8 +39,11 @@ _ASIDE_NAMES = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|"
     r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
-_TAG = re.compile(rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
-                  re.I | re.S)
+#: Attributes up to the end of a tag; a quote encloses a value only after an equals sign.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+"""
+_TAG = re.compile(rf"<!--.*?(?:-->|$)|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>|"
+                  rf"<({HIDDEN})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|$)|"
+                  rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 

@@ -9,6 +9,8 @@ share one, and the key turns them back. Everything is a column expression.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _ISO_DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12
 _DAY_FIRST = r"(?<![0-9./-])(?:0?[1-9]|[12][0-9]|3[01])([./-])(?:0?[1-9]|1[0-2])\1(?:1[89]|2[01])[0-9]{2}(?![0-9]|[./-][0-9])"
 #: The same without a group to refer to, as patterns are joined.
 _DAY_FIRST = "|".join(_DAY_FIRST.replace("([./-])", x).replace(r"\1", x) for x in (r"\.", "/", "-"))
+#: A word for telephone shortly before a number; plain groups of three digits are amounts without one.
+_CALLED = (r"(?<=(?i:tel|tél|phone|teléf|mobil|móvil|handy|portable|fax|call|whatsapp|llam)[^0-9\n]{0,12})")
 #: Phone numbers: with a country code, then as written in North America, France, Germany, Britain and Spain.
 _PHONES = (
     r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
@@ -29,7 +33,7 @@ _PHONES = (
     r"(?<![0-9+.-])0[0-9](?:[ .-][0-9]{2}){4}(?![0-9-])",
     r"(?<![0-9+.-])\(?0[0-9]{2,4}\)?[ /-][0-9]{5,8}(?![0-9-])",
     r"(?<![0-9+.-])\(?0[0-9]{2,4}\)? [0-9]{3,4} [0-9]{3,4}(?![0-9-])",
-    r"(?<![0-9+.-])[6-9][0-9]{2}(?: [0-9]{3}){2}(?! ?[0-9]|-)",
+    r"(?<![0-9+.-])" + _CALLED + r"[6-9][0-9]{2}(?: [0-9]{3}){2}(?! ?[0-9]|-)",
     r"(?<![0-9+.-])[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}(?! ?[0-9]|-)",
 )
 _COUNTRY = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"
@@ -47,6 +51,11 @@ PATTERNS = {
 _OTHERS = "|".join(rf"(?:(?<=[0-9]{{13}}[ -])|(?<=[0-9 -]{{17}}))(?:{x})" if kind == "phone" else x for kind, x in PATTERNS.items())
 PATTERNS["card"] = rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{_OTHERS})[0-9]++)*+"
 _ANY = "|".join(PATTERNS.values())
+#: Card numbers as issuers begin and group them.
+_CARD = (r"^(?:(?:[3-6]|2[2-7])[0-9]{11,17}[0-9]|(?:[3-6][0-9]|2[2-7])[0-9]{2}(?:([ -])[0-9]{4})(?:\1[0-9]{4}){2}(?:\1[0-9]{1,3})?|"
+         r"3[0-9]{3}([ -])[0-9]{6}\2[0-9]{4,5})[ -]?$")
+#: The session's setting for the key of pseudonyms.
+KEY = "spark.headway.pseudonyms.key"
 #: Days in 400 years, after which the calendar repeats: 189 * 773.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
 
@@ -110,8 +119,9 @@ def _cards(run: Column, key: str, back: bool) -> Column:
     """Replace the valid card numbers in a run of digit groups: from each group on, the shortest that is valid."""
     bare = lambda x: F.translate(x, " -", "")
     head = lambda d: F.substr(d, F.lit(1), F.length(d) - 1)
-    valid = lambda x: F.length(bare(x)).between(13, 19) & once(bare(x), lambda d: _check_digit(head(d)) == F.right(d, F.lit(1)))
-    changed = lambda x: once(_number(head(bare(x)), key, "card", back), lambda new: _refill(x, F.concat(new, _check_digit(new))))
+    valid = lambda x: x.rlike(_CARD) & F.length(bare(x)).between(13, 19) & once(bare(x), lambda d: _check_digit(head(d)) == F.right(d, F.lit(1)))
+    permuted = lambda d: F.concat(F.left(d, F.lit(2)), _number(F.substr(head(d), F.lit(3)), key, "card", back))  # the issuer stays
+    changed = lambda x: once(permuted(bare(x)), lambda new: _refill(x, F.concat(new, _check_digit(new))))
     groups_of = lambda x: F.split(x, "(?<=[ -])")
 
     def replaced(groups: Column) -> Column:
@@ -136,7 +146,7 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     addresses, whose names are replaced by a keyed hash.
     """
     digits = F.regexp_replace(value, "[^0-9]", "")
-    is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
+    is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind].replace(_CALLED, '')})$")
     mail = F.concat(F.lit("user"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256), 1, 16), F.lit("@example.com"))
     octets = F.split(value, r"\.")
     as_number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda n, x: n * 256 + x.cast("bigint"))
@@ -179,5 +189,10 @@ def pseudonymize(docs: DataFrame, key: str, keep: list[str], text: str = "text")
 
 
 def pseudonymized_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Every document with pseudonyms in the place of personal data."""
-    return pseudonymize(read_table(spark, path, "documents"), "documents", ["doc_id"])
+    """Every document with pseudonyms in the place of personal data.
+
+    The key comes from the session's setting ``KEY``, which links pseudonyms
+    over several runs. Without it each run draws its own.
+    """
+    key = spark.conf.get(KEY, None) or secrets.token_hex(32)
+    return pseudonymize(read_table(spark, path, "documents"), key, ["doc_id"])

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from headway.llm import pseudonyms as p
@@ -57,12 +59,33 @@ def test_phone_and_date_forms(spark):
     # Phone numbers and dates made up for the test.
     values = ["(555) 123-4567", "555-123-4567", "+44 20 7946 0958", "+33 6 12 34 56 78", "+34 612 345 678", "+49 30 901820",
               "06 12 34 56 78", "030 901820", "020 7946 0958", "612 345 678", "12/03/1990", "03.12.1990", "3.12.1990"]
-    docs = spark.createDataFrame([(i, f"on {v}, then") for i, v in enumerate(values)] + [(99, "4111 0111 1111 1112 on 31.02.1990")],
+    docs = spark.createDataFrame([(i, f"call on {v}, then") for i, v in enumerate(values)] + [(99, "4111 0111 1111 1112 on 31.02.1990")],
                                  "doc_id int, text string")
-    new = p.pseudonymize(docs, "key", ["doc_id"]).withColumn("value", F.regexp_extract("text", "^on (.*), then$", 1))
+    new = p.pseudonymize(docs, "key", ["doc_id"]).withColumn("value", F.regexp_extract("text", "^call on (.*), then$", 1))
     rows = {r.doc_id: r for r in new.withColumn("old", p.pseudonym(F.col("value"), "key", back=True)).collect()}
     for i, v in enumerate(values):
         assert rows[i].value != v and rows[i].n_replaced == 1, v
         assert [c for c in rows[i].value if not c.isdigit()] == [c for c in v if not c.isdigit()], v
         assert v == "3.12.1990" or rows[i].old == v, (v, rows[i])
     assert rows[99].text.endswith("31.02.1990")
+
+
+def test_amounts_and_tables_of_numbers_stay(spark):
+    # Amounts and measurements made up for the test.
+    draw = random.Random(4)
+    texts = ["It cost 750 000 000 euros in 2019.", "from 612 345 678 to 998 001 002 units", " ".join(str(draw.randint(10, 99)) for _ in range(200)),
+             "\n".join(" ".join(str(draw.randint(100, 999)) for _ in range(6)) for _ in range(50)), "years 1990 1991 1992 1993 1994 1995"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = {r.doc_id: r for r in p.pseudonymize(docs, "key", ["doc_id"]).collect()}
+    assert [rows[i].text for i in range(len(texts))] == texts
+
+
+def test_key_is_drawn_or_taken_from_the_session(spark, tmp_path):
+    spark.createDataFrame([(1, "card 4111 1111 1111 1111")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    new = lambda: p.pseudonymized_documents(spark, str(tmp_path)).first().text
+    assert new() != new()
+    spark.conf.set(p.KEY, "made up for the test")
+    try:
+        assert new() == new()
+    finally:
+        spark.conf.unset(p.KEY)

@@ -33,7 +33,7 @@ _PHONES = (
     r"(?<![0-9+.-])0[0-9](?:[ .-][0-9]{2}){4}(?![0-9-])",
     r"(?<![0-9+.-])\(?0[0-9]{2,4}\)?[ /-][0-9]{5,8}(?![0-9-])",
     r"(?<![0-9+.-])\(?0[0-9]{2,4}\)? [0-9]{3,4} [0-9]{3,4}(?![0-9-])",
-    r"(?<![0-9+.-])" + _CALLED + r"[6-9][0-9]{2}(?: [0-9]{3}){2}(?! ?[0-9]|-)",
+    r"(?<![0-9+.-])(?=[6-9][0-9]{2} [0-9]{3} )" + _CALLED + r"[6-9][0-9]{2}(?: [0-9]{3}){2}(?! ?[0-9]|-)",
     r"(?<![0-9+.-])[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}(?! ?[0-9]|-)",
 )
 _COUNTRY = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"

@@ -22,6 +22,7 @@ from headway.operators import schedule as _schedule
 from headway.operators import spatial as _spatial
 from headway.operators import timetable as _timetable
 from headway.operators.conform import open_feed
+from headway.plans import export as _export
 from headway.plans import publish as _publish
 from headway.plans import valid_rows as _valid
 from headway.schema import FEED_TABLES
@@ -341,6 +342,14 @@ def load_valid_rows(spark: SparkSession, path: str) -> DataFrame:
     return _valid.load_valid_rows(open_feed(spark, path), scratch_path(spark, "published"))
 
 
+def export_clean_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """Write the valid rows of every feed as archives and count the values that they hold."""
+    dest = scratch_path(spark, "published")
+    _valid.load_valid_rows(open_feed(spark, path), dest)
+    archives = scratch_path(spark, "exported")
+    return _export.value_counts(_export.export_archives(_publish.open_published(spark, dest), archives))
+
+
 def timetable_fact(spark: SparkSession, path: str) -> DataFrame:
     """Publish the valid rows and join them into one table of calls."""
     dest = scratch_path(spark, "published")

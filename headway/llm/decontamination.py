@@ -145,10 +145,14 @@ def contaminated_documents(spark: SparkSession, path: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
     return leaks.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.size("items") > 0).alias("contaminated"), "spans")
+                        (F.size("spans") > 0).alias("contaminated"), "spans")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Drop the documents that hold a window of any benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, path, "benchmark"))
-    return docs.join(leaks.where(F.size("items") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that hold a window of any benchmark item.
+
+    Each text is judged by itself, so missing or repeated ids do no harm.
+    """
+    keyed = docs.withColumn("__text_id", F.sha2(F.coalesce("text", F.lit("")), 256))
+    leaks = find_leaks(keyed, read_table(spark, path, "benchmark"), "__text_id")
+    return keyed.join(leaks.where(F.size("spans") > 0).select("__text_id"), "__text_id", "left_anti").select(*docs.columns)

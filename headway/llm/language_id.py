@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 #: Labelled texts that a model is fitted on at most; a hash of the key picks them.
 TRAINING_TEXTS = 10_000
+#: Prior probability that a document is in no learned language; so small that a few rare words don't decide.
+UNKNOWN = 1e-12
 _SPACE = 32
 
 
@@ -113,10 +115,14 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
     return LanguageModel(languages, np.zeros(len(languages)), log_prob)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text",
+                       unknown: float = 0.0) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its posterior probability, 0 to 1) to the columns in ``keep``.
 
     A text that is null or has no letter gets the language ``und`` and score 0.
+    With ``unknown``, the prior probability of a text in no learned language,
+    so does one whose n-grams would be likelier if all were equally frequent.
+    A model of few texts knows too little to find one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -132,8 +138,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], t
             total = np.add.reduceat(each, np.minimum(first[:-1], len(each) - 1), axis=0, dtype=np.float64)
             total += model.log_prior
             odds = np.exp(total - total.max(1, keepdims=True))
-            best = np.where(letters > 0, total.argmax(1), len(model.languages))
-            score = np.where(letters > 0, odds.max(1) / odds.sum(1), 0.0)
+            known = letters > 0
+            if unknown:
+                n = np.add.reduceat((buckets < BUCKETS).sum(1), np.minimum(first[:-1], len(each) - 1))
+                known &= total.max(1) >= np.log(unknown) - n * np.log(BUCKETS)
+            best = np.where(known, total.argmax(1), len(model.languages))
+            score = np.where(known, odds.max(1) / odds.sum(1), 0.0)
             return [pa.array(names[best], pa.string()), pa.array(score)]
         return predict
 
@@ -153,11 +163,15 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the documents written in a language; those without any letter go.
+    """Keep the documents written in a language that the labelled ones teach.
 
-    A low score only says that a short text fits several languages, so it is
-    no reason to reject a document.
+    Texts without a letter go, and so do those in other languages or of
+    encoded data. A low score only says that a short text fits several
+    languages, so it is no reason to reject a document. If no document has a
+    label, all with a letter stay.
     """
     model = fit_language_model(docs)
-    found = identify_languages(docs, model, docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, docs.columns, unknown=UNKNOWN)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

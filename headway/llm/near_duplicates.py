@@ -257,7 +257,18 @@ def document_classes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    found = near_duplicates(docs)
-    extra = found.where("doc_id <> class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate class.
+
+    Rows with the same id and text are one document, of which one row stays.
+    Different texts with the same id are different documents, and one without
+    an id stays only if its class has no other.
+    """
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"))
+    keyed = docs.withColumn("__document", document)
+    extra = near_duplicates(keyed, "__document").where(F.col("__document") != F.col("class_id")).select("__document")
+    kept = keyed.join(extra, "__document", "left_anti")
+    repeated = stored(keyed.groupBy("__document").count().where("count > 1").select("__document"), "repeated-rows")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "__document", "left_anti").unionByName(
+            kept.join(repeated, "__document", "left_semi").dropDuplicates(["__document"]))
+    return kept.select(*docs.columns)

@@ -64,7 +64,8 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], added: str,
     """
     new = T._parse_datatype_string(added)
     keep = [c for c in keep if c not in new.names]
-    source = docs.select(*keep, F.col(text).cast("string").alias(TEXT))
+    free_name = TEXT + "_" * max(map(len, keep), default=0)
+    source = docs.select(*keep, F.col(text).cast("string").alias(free_name))
     schema = T.StructType([source.schema[c] for c in keep] + new.fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,3 +59,8 @@ def test_filter_keeps_clean_documents(spark, tmp_path):
     kept = decontamination.without_benchmarks(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+
+
+def test_an_item_without_an_id_still_counts(spark, tmp_path):
+    found = run(spark, tmp_path, [(1, "x a b c y"), (2, "x")], [(None, "A b c")])
+    assert (found[1][1], found[1][2], found[1][4]) == (3, 0, True) and not found[2][4]

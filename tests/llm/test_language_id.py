@@ -70,3 +70,11 @@ def test_held_out_accuracy_and_filter(spark, sf01):
                                                   "lang", "source", "n_chars"))
     kept = language_id.known_language(spark, mixed, sf01)
     assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
+def test_texts_unlike_all_languages_are_unknown(spark):
+    rows = [(i, f"{s} " * 3000, lang, "x") for i, (lang, s) in enumerate(SENTENCES.items())]
+    model = language_id.fit_language_model(docs_of(spark, rows))
+    odd = [(1, SENTENCES["en"], None, None), (2, "the zebra", None, None), (3, "zqxw vkjq " * 20, None, None), (4, "ещё этих мягких булок", None, None)]
+    found = language_id.identify_languages(docs_of(spark, odd), model, ["doc_id"], unknown=language_id.UNKNOWN)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "en", 2: "en", 3: "und", 4: "und"}

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+import pytest
+
 from headway.llm import secrets
 
 # Credentials made up for the test.
@@ -48,3 +50,12 @@ def test_secrets_are_masked(spark):
     kept = secrets.without_secrets(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(kept.select("doc_id", "text", "n_chars").collect()) == [(1, "a [secret] b", 12), (2, None, None), (3, "clean", 5)]
+
+
+def test_a_text_lost_from_the_ledger_is_not_clean(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "secret=abcdef")], "doc_id int, text string")  # made up for the test
+    found = secrets.find_secrets(docs, str(tmp_path / "ledger"))
+    for file in (tmp_path / "ledger").glob("part-*"):
+        file.unlink()
+    with pytest.raises(Exception, match="FAILED_READ_FILE|does not exist|lacks a text"):
+        found.collect()

@@ -35,3 +35,21 @@ def test_csv_columns_keep_their_place(spark, tmp_path):
     (tmp_path / "7" / "stops.txt").write_text(",".join(names) + "\n" + ",".join(values) + "\nC\n")
     rows = read_csv_folders(spark, str(tmp_path)).table("stops").select("feed_id", "stop_id", "stop_name", "stop_desc")
     assert sorted(map(tuple, rows.collect())) == [(7, "A", "Name", None), (7, "C", None, None)]
+
+
+def test_earliest_arrival_follows_the_trips_of_its_service_only(spark, monkeypatch):
+    def trip(name, *calls):
+        return [{"trip_id": name, "stop_id": stop, "stop_sequence": str(i), "arrival_time": time, "departure_time": time}
+                for i, (stop, time) in enumerate(calls)]
+
+    feed = make_feed(spark, {
+        "trips": [{"trip_id": t, "service_id": "SUN" if t == "sunday" else "WKD"} for t in ("slow", "first", "second", "sunday", "early")],
+        "stop_times": trip("slow", ("A", "8:00:00"), ("C", "9:30:00"), ("D", "9:40:00")) + trip("first", ("A", "8:05:00"), ("B", "8:20:00"))
+        + trip("second", ("B", "8:20:00"), ("C", "8:40:00"), ("D", "8:50:00")) + trip("sunday", ("A", "8:00:00"), ("D", "8:01:00"))
+        + trip("early", ("A", "7:59:00"), ("E", "8:10:00"))})
+    followed = []
+    calls = network.trip_calls
+    monkeypatch.setattr(network, "trip_calls", lambda *a: followed.append(calls(*a)) or followed[0])
+    found = {r.stop_id: r.arrival_secs for r in network.earliest_arrival(feed, origin="A").collect()}
+    assert found == {"A": 28800, "B": 30000, "C": 31200, "D": 31800}
+    assert "sunday" not in {r.trip_id for r in followed[0].select("trip_id").collect()}

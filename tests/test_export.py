@@ -7,7 +7,7 @@ import pytest
 from feeds import HEADERS_FOR_TESTS, make_feed, members_for
 from headway import jobs
 from headway.operators.conform import Feed
-from headway.plans.export import export_archives, value_counts
+from headway.plans.export import export_archives, joined_lines, value_counts
 from headway.schema import FEED_TABLES
 
 # Names made up for the test: quotes, separators, line ends, trailing spaces and two forms of one letter.
@@ -57,3 +57,11 @@ def test_valid_rows_of_stored_feeds_are_exported(spark, sf001):
         assert max(found[feed_id, table, c][0] for c in FEED_TABLES[table].column_names) <= n
         for c in FEED_TABLES[table].not_null:
             assert found[feed_id, table, c][0] == n
+
+
+def test_lines_are_joined_by_member(spark):
+    lines = [(feed, table, f"{feed}{table}{i};") for feed in (1, 2) for table in ("a", "b") for i in range(120)]
+    texts = joined_lines(spark.createDataFrame(lines, "feed_id bigint, table_name string, line string").coalesce(1)).collect()
+    assert len(texts) == 4 * 3  # 120 lines in texts of up to 50
+    assert sorted(line + ";" for t in texts for line in t.line.split(";")[:-1]) == sorted(line for _, _, line in lines)
+    assert all(line.startswith(f"{t.feed_id}{t.table_name}") for t in texts for line in t.line.split(";")[:-1])

@@ -7,6 +7,8 @@ not depend on how skewed the keys are.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,16 @@ FEED = "feed_id"
 
 
 def approx_stops_per_route(feed: Feed, rsd: float = 0.01) -> DataFrame:
-    """Distinct stops per route estimated with HyperLogLog++ (relative error ``rsd``).
+    """Distinct stops per route estimated with HyperLogLog sketches (relative error ``rsd``).
 
     Unlike the exact version, the call → route join is not reduced to a
-    distinct incidence first: each task keeps one small sketch per route.
+    distinct incidence first: each task keeps one sketch per route. A sketch
+    begins as a short list and grows with the stops it has seen, so the many
+    routes with few stops take little memory.
     """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     sketch = (_route_calls(feed).groupBy(FEED, "route_id")
-              .agg(F.approx_count_distinct("stop_id", rsd).alias("stops_served")))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("stop_id", size)).alias("stops_served")))
     routes = feed.routes.select(FEED, "route_id", "route_long_name").distinct()
     return (sketch.join(routes, [FEED, "route_id"])
             .select(FEED, "route_id", "route_long_name", F.col("stops_served").cast("bigint"))

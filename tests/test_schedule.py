@@ -1,5 +1,5 @@
 from feeds import hand_feed
-from headway.operators import schedule
+from headway.operators import schedule, sketches
 
 
 def _rows(df, *cols):
@@ -30,3 +30,10 @@ def test_hand_feed_route_service_span(spark):
 def test_hand_feed_route_avg_headway(spark):
     got = _rows(schedule.route_avg_headway(hand_feed(spark)), "route_id", "avg_headway_minutes")
     assert got == [("R1", 15.0), ("R2", 16.7)]
+
+
+def test_sketches_of_few_stops_are_small_and_exact(spark, capsys):
+    found = sketches.approx_stops_per_route(hand_feed(spark))
+    assert {r.route_id: r.stops_served for r in found.collect()} == {"R1": 2, "R2": 3, "R4": 1}
+    found.explain()
+    assert "hll_sketch_agg" in capsys.readouterr().out  # a sketch that grows with its stops

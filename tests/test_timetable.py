@@ -83,6 +83,17 @@ def test_frequency_overlaps_match_brute_force(spark, sf01):
     assert got == want
 
 
+def test_routes_are_dealt_to_more_tasks_before_they_meet_the_dates(spark, capsys):
+    """Nine routes share one service of five days."""
+    feed = make_feed(spark, {
+        "calendar": [{"service_id": "WK", "monday": "1", "start_date": "20260105", "end_date": "20260202"}],
+        "trips": [{"trip_id": f"T{i}", "route_id": f"R{i % 9}", "service_id": "WK"} for i in range(18)]})
+    found = calendar.trips_per_service_date(feed, groups_per_task=1)
+    found.explain()
+    assert ", 9), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [r.n_trips for r in found.collect()] == [2] * 45
+
+
 def test_components_match_brute_force(spark, sf001):
     feed = open_feed(spark, sf001)
     got = {(r.feed_id, r.stop_id): (r.component_id, r.component_size)

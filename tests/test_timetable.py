@@ -94,6 +94,14 @@ def test_routes_are_dealt_to_more_tasks_before_they_meet_the_dates(spark, capsys
     assert [r.n_trips for r in found.collect()] == [2] * 45
 
 
+def test_calls_with_few_columns_are_distinct_in_them(spark):
+    """The network needs stops and their order only, so a call listed with two headsigns is one."""
+    call = {"trip_id": "T1", "stop_id": "A", "stop_sequence": "1"}
+    feed = make_feed(spark, {"stop_times": [{**call, "stop_headsign": h} for h in ("X", "Y")]})
+    found = timetable.trip_calls(feed, columns=["stop_sequence", "stop_id"])
+    assert [tuple(r) for r in found.collect()] == [(1, "T1", 1, "A", False, False)]
+
+
 def test_components_match_brute_force(spark, sf001):
     feed = open_feed(spark, sf001)
     got = {(r.feed_id, r.stop_id): (r.component_id, r.component_size)

@@ -6,6 +6,7 @@ from feeds import make_feed
 from headway.functions.geo import haversine_m
 from headway.functions.values import to_bigint
 from headway.operators import network
+from headway.operators.spatial import implausible_segment_speeds
 from headway.sources.csv_folders import read_csv_folders
 
 
@@ -28,6 +29,18 @@ def test_distance_to_an_unknown_place_is_unknown(spark):
     assert row[0] is None
 
 
+def test_segments_meet_their_mode_before_they_leave_their_trip(spark, capsys):
+    feed = make_feed(spark, {name: [{}] for name in ("routes", "trips", "stops", "stop_times")})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        implausible_segment_speeds(feed).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    last_join = next(line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line)
+    assert "from_stop_id" in last_join and "trip_id" not in last_join
+
+
 def test_csv_columns_keep_their_place(spark, tmp_path):
     (tmp_path / "7").mkdir()
     names = ["stop_id", "", *[f"x{i}" for i in range(80)], "stop_name", "stop_id"]
